@@ -66,3 +66,18 @@ def ensure_reliable_checkpoints(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
+
+
+def ship_python_code() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Operators that run Python on executors (archive unpacking, keyed state) then work
+    whether or not the package is installed on the workers.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    if package.__name__ not in cloudpickle.list_registry_pickle_by_value():
+        cloudpickle.register_pickle_by_value(package)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketstar.schemas import ENTITIES, Entity
+from marketstar.session import ship_python_code
 from marketstar.sources.exports import conform, csv_reader
 
 
@@ -106,6 +107,7 @@ def read_archive_members(
     so parallelism is across archives.
     """
     e = ENTITIES[entity] if isinstance(entity, str) else entity
+    ship_python_code()
     archives = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", archive_glob)
