@@ -378,3 +378,13 @@ def run_build_star_warehouse(spark: SparkSession, dataset_dir: str, root: str |
     target = root or work_dir(spark, "warehouse")
     paths = write_star(star_tables(spark, dataset_dir), target)
     return written_row_counts(spark, paths)
+
+
+BUILD_STAR_WAREHOUSE_SQL = f"""
+SELECT 'customer_dim' AS table_name, (SELECT count(*) FROM ({CUSTOMER_DIMENSION_SQL})) AS row_count
+UNION ALL SELECT 'product_dim', (SELECT count(*) FROM ({PRODUCT_DIMENSION_SQL}))
+UNION ALL SELECT 'seller_dim', (SELECT count(*) FROM ({SELLER_DIMENSION_SQL}))
+UNION ALL SELECT 'review_dim', (SELECT count(*) FROM ({REVIEW_DIMENSION_SQL}))
+UNION ALL SELECT 'category_dim', (SELECT count(*) FROM ({CATEGORY_DIMENSION_SQL}))
+UNION ALL SELECT 'order_fact', (SELECT count(*) FROM ({ORDER_FACT_SQL}))
+"""

@@ -90,10 +90,12 @@ def orders_per_hour_changes(records: DataFrame) -> DataFrame:
     state that grows with the number of (hour, order) pairs.
     """
     ok = accepted(classify(records.where(F.col("topic") == ORDER_TOPIC)))
-    hours = ok.select(
-        F.date_trunc("hour", strict_timestamp("order_purchase_timestamp")).cast("timestamp_ntz").alias("window_start"),
-        "order_id",
-    ).where(F.col("window_start").isNotNull())
+    # The hour is cut from the text itself, so no session time zone is involved.
+    text = F.col("order_purchase_timestamp")
+    hour_start = F.when(
+        strict_timestamp(text).isNotNull(), strict_timestamp(F.concat(F.substring(text, 1, 13), F.lit(":00:00")))
+    )
+    hours = ok.select(hour_start.alias("window_start"), "order_id").where(F.col("window_start").isNotNull())
     return hours.dropDuplicates(["window_start", "order_id"]).groupBy("window_start").agg(
         F.count(F.lit(1)).alias("orders")
     )
