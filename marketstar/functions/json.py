@@ -23,9 +23,16 @@ def json_object(columns: Sequence[str | Column]) -> Column:
 
 
 def is_json_object(value: Column | str) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or JSON null)."""
+    """True when the whole text is one JSON object (not an array, scalar or JSON null).
+
+    Spark's JSON readers stop after the first complete value and ignore what follows,
+    so the text is wrapped as ``[text,0]``: that array has exactly two elements only
+    when the text is a single valid JSON value with nothing after it. A single value
+    is an object when its first character past JSON white space is ``{``.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return F.json_object_keys(v).isNotNull()
+    single_value = F.json_array_length(F.concat(F.lit("["), v, F.lit(",0]"))) == 2
+    return F.coalesce(single_value & v.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
 def text_schema(names: Sequence[str]) -> T.StructType:
