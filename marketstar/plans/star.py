@@ -293,24 +293,35 @@ def fact_from(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return order_fact(*_fact_inputs(spark, dataset_dir))
 
 
-def run_customer_dimension(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return customer_dimension(read_export(spark, dataset_dir, "market_customers"))
+def written_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Write ``df`` as warehouse table ``name`` under ``root`` (a fresh folder when not
+    given), replacing earlier contents, and return the table as written."""
+    path = write_warehouse_table(df, root or work_dir(spark, "warehouse"), name)
+    return read_table_at(spark, path)
 
 
-def run_seller_dimension(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return seller_dimension(read_export(spark, dataset_dir, "market_sellers"))
+def run_customer_dimension(spark: SparkSession, dataset_dir: str, root: str | None = None) -> DataFrame:
+    dim = customer_dimension(read_export(spark, dataset_dir, "market_customers"))
+    return written_table(spark, dim, "customer_dim", root)
 
 
-def run_category_dimension(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return category_dimension(
+def run_seller_dimension(spark: SparkSession, dataset_dir: str, root: str | None = None) -> DataFrame:
+    dim = seller_dimension(read_export(spark, dataset_dir, "market_sellers"))
+    return written_table(spark, dim, "seller_dim", root)
+
+
+def run_category_dimension(spark: SparkSession, dataset_dir: str, root: str | None = None) -> DataFrame:
+    dim = category_dimension(
         read_export(spark, dataset_dir, "category_names"), read_export(spark, dataset_dir, "market_products")
     )
+    return written_table(spark, dim, "category_dim", root)
 
 
-def run_product_dimension(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return product_dimension(
+def run_product_dimension(spark: SparkSession, dataset_dir: str, root: str | None = None) -> DataFrame:
+    dim = product_dimension(
         read_export(spark, dataset_dir, "market_products"), read_export(spark, dataset_dir, "category_names")
     )
+    return written_table(spark, dim, "product_dim", root)
 
 
 def run_product_category_translate(spark: SparkSession, dataset_dir: str) -> DataFrame:
@@ -319,12 +330,13 @@ def run_product_category_translate(spark: SparkSession, dataset_dir: str) -> Dat
     )
 
 
-def run_review_dimension(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return review_dimension(read_export(spark, dataset_dir, "market_reviews"))
+def run_review_dimension(spark: SparkSession, dataset_dir: str, root: str | None = None) -> DataFrame:
+    dim = review_dimension(read_export(spark, dataset_dir, "market_reviews"))
+    return written_table(spark, dim, "review_dim", root)
 
 
-def run_order_fact(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return fact_from(spark, dataset_dir)
+def run_order_fact(spark: SparkSession, dataset_dir: str, root: str | None = None) -> DataFrame:
+    return written_table(spark, fact_from(spark, dataset_dir), "order_fact", root)
 
 
 def run_order_fact_enriched(spark: SparkSession, dataset_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.schemas import ENTITIES, Entity
@@ -98,6 +98,18 @@ def read_csv_dataset(
     }
 
 
+def record_count(df: DataFrame) -> Column:
+    """Number of records, counted over every column.
+
+    A CSV scan checks the file header only for the columns it parses, and Catalyst
+    turns a count of a never-null value into ``count(1)``, which parses none. The
+    length of all fields joined is never -1, but the optimizer cannot know that, so
+    every column is parsed and every file's header is checked.
+    """
+    joined = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in df.columns])
+    return F.count(F.nullif(F.length(joined), F.lit(-1)))
+
+
 def rows_per_entity(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per entity with the number of records read for it.
 
@@ -105,9 +117,7 @@ def rows_per_entity(tables: dict[str, DataFrame]) -> DataFrame:
     combined with ``unionByName``, so the scans run as parallel stages of one job.
     """
     parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("entity"), F.col("row_count")
-        )
+        df.agg(record_count(df).alias("row_count")).select(F.lit(name).alias("entity"), F.col("row_count"))
         for name, df in tables.items()
     ]
     out = parts[0]

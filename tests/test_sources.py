@@ -102,3 +102,11 @@ def test_store_overwrite_append_and_merged_scan(spark, tmp_path):
     scanned = scan_collection(spark, path)
     assert set(scanned.columns) == {"order_id", "customer_id", "order_status", "sales_channel"}
     assert scanned.count() == 3
+
+
+def test_entity_counts_check_every_header(spark, tmp_path):
+    folder = f"{tmp_path}/dataset"
+    swapped = ",".join([ORDER_FIELDS[1], ORDER_FIELDS[0], *ORDER_FIELDS[2:]])
+    write_text(f"{folder}/market_orders.csv", swapped + "\n" + order_line(1) + "\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        rows_per_entity(read_csv_dataset(spark, folder, ["market_orders"])).collect()
