@@ -51,3 +51,19 @@ def write_warehouse_table(
         return name
     overwrite_table(df, path, fmt, options)
     return path
+
+
+def bucketed_table(
+    df: DataFrame, key: str, path: str, table: str, buckets: int | None = None
+) -> DataFrame:
+    """Write ``df`` once as catalog table ``table`` at ``path``, bucketed and sorted by ``key``.
+
+    A stream joined with such a table on ``key`` needs no shuffle of the table in any
+    micro-batch: only the batch's own rows are hash-partitioned into the buckets
+    (when the table is small enough, Spark broadcasts it instead). ``buckets``
+    defaults to the session's shuffle partitions. Rewriting replaces the table.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.mode("overwrite").bucketBy(n, key).sortBy(key).option("path", path).saveAsTable(table)
+    return spark.table(table)
