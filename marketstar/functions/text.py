@@ -29,3 +29,14 @@ def pad_zip_prefix(col: Column | str, width: int = 5) -> Column:
     """Left-pad a zip prefix with zeros to ``width`` characters; longer text is kept."""
     c = _c(col)
     return F.when(F.char_length(c) >= width, c).otherwise(F.lpad(c, width, "0"))
+
+
+# Accented letters of Portuguese (and neighbouring Latin-1 letters) and the plain
+# letters they fold to, position by position.
+ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
+PLAIN = "aaaaaeeeeiiiiooooouuuucnAAAAAEEEEIIIIOOOOOUUUUCN"
+
+
+def fold_place_name(col: Column | str) -> Column:
+    """A place name without edge white space, accents or case: ``' São Paulo'`` -> ``'sao paulo'``."""
+    return F.lower(F.translate(strip_unicode_space(col), ACCENTED, PLAIN))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from marketstar.operators.joins import broadcast_if_small
 from marketstar.operators.ranking import ranked_first_rows, top_k_per_group
-from marketstar.plans.star import ORDER_FACT_SQL, fact_from
+from marketstar.functions.timestamps import hours_between, strict_timestamp
+from marketstar.plans.star import ORDER_FACT_SQL, duck_strict_ts, fact_from
 from marketstar.sources.exports import read_export
 
 REVENUE = "decimal(22,2)"
@@ -283,6 +284,49 @@ def run_customer_order_history(spark: SparkSession, dataset_dir: str) -> DataFra
     )
 
 
+def seller_delivery_performance(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: items, items whose order reached the carrier after their shipping
+    limit, and the mean hours late of those.
+
+    Items are the distinct item rows of known orders; both dates parse strictly, and
+    an item whose dates do not both parse is counted in ``items`` only. The orders are
+    reduced to (order id, carrier time) before the join, which is on order_id.
+    """
+    carrier = orders.select("order_id", strict_timestamp("order_delivered_carrier_date").alias("_carrier"))
+    rows = (
+        items.distinct()
+        .select("order_id", "seller_id", strict_timestamp("shipping_limit_date").alias("_limit"))
+        .join(carrier, "order_id")
+        .withColumn("_late_hours", hours_between(F.col("_limit"), F.col("_carrier")))
+    )
+    late = F.col("_late_hours") > 0
+    return rows.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count("_late_hours").alias("dated_items"),
+        F.count_if(late).alias("late_items"),
+        F.avg(F.when(late, F.col("_late_hours"))).alias("avg_hours_late"),
+    )
+
+
+SELLER_DELIVERY_PERFORMANCE_SQL = f"""
+WITH i AS (SELECT DISTINCT * FROM market_order_items),
+r AS (
+  SELECT i.seller_id,
+         date_diff('second', {duck_strict_ts('i.shipping_limit_date')},
+                   {duck_strict_ts('o.order_delivered_carrier_date')}) / 3600.0 AS h
+  FROM i JOIN market_orders o ON o.order_id = i.order_id)
+SELECT seller_id, count(*) AS items, count(h) AS dated_items, count(*) FILTER (WHERE h > 0) AS late_items,
+       avg(h) FILTER (WHERE h > 0) AS avg_hours_late
+FROM r GROUP BY seller_id
+"""
+
+
+def run_seller_delivery_performance(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    return seller_delivery_performance(
+        read_export(spark, dataset_dir, "market_order_items"), read_export(spark, dataset_dir, "market_orders")
+    )
+
+
 # ---------------------------------------------------------------------- reviews
 
 

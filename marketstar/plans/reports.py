@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.functions.text import has_visible_text, pad_zip_prefix, strip_unicode_space
+from marketstar.functions.text import fold_place_name, has_visible_text, pad_zip_prefix, strip_unicode_space
 from marketstar.functions.timestamps import days_between, hours_between, strict_timestamp
 from marketstar.operators.latest import best_per_key
 from marketstar.operators.ranking import first_rows, paginate, ranked_first_rows
@@ -105,6 +105,39 @@ def run_buyer_share_by_city(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return buyer_share_by_city(read_export(spark, dataset_dir, "market_customers"))
 
 
+def customer_share_by_normalized_city(customers: DataFrame) -> DataFrame:
+    """Each city's share of all customer records after folding spellings together.
+
+    The city text loses edge white space, accents and case, so 'São Paulo ' and
+    'sao paulo' are one city; ``spellings`` counts the raw texts folded into it. A null
+    city is a group. Shares are of non-null customer ids, as in the plain report.
+    """
+    folded = customers.select("customer_id", "customer_city", fold_place_name("customer_city").alias("city_key"))
+    per_city = folded.groupBy("city_key").agg(
+        F.count("customer_id").alias("_n"), F.count_distinct("customer_city").alias("spellings")
+    )
+    total = per_city.agg(F.sum("_n")).scalar()
+    return largest_first(
+        per_city.select("city_key", "spellings", percent_of(F.col("_n"), total).alias("perc")), "perc", "city_key"
+    )
+
+
+CUSTOMER_SHARE_BY_NORMALIZED_CITY_SQL = r"""
+WITH f AS (
+  SELECT customer_id, customer_city,
+         lower(strip_accents(regexp_replace(customer_city, '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g')))
+           AS city_key
+  FROM market_customers)
+SELECT city_key, count(DISTINCT customer_city) AS spellings,
+       CAST(count(customer_id) AS DOUBLE) * 100 / (SELECT count(customer_id) FROM market_customers) AS perc
+FROM f GROUP BY city_key
+"""
+
+
+def run_customer_share_by_normalized_city(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    return customer_share_by_normalized_city(read_export(spark, dataset_dir, "market_customers"))
+
+
 # --------------------------------------------------------------------------- counts
 
 

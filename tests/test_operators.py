@@ -308,3 +308,17 @@ def test_export_wins_merge_ties_and_completeness_wins_otherwise(spark):
     )
     out = {r.order_id: r.order_status for r in merge_export_into_state(state, export).collect()}
     assert out == {"o1": "SHIPPED", "o2": "delivered", "o3": "created"}
+
+
+def test_normalized_city_share_folds_spellings(spark):
+    from marketstar.plans.reports import customer_share_by_normalized_city
+
+    rows = [
+        ("a", "u1", "01000", "São Paulo", "SP"),
+        ("b", "u2", "01000", "sao paulo ", "SP"),
+        ("c", "u3", "01000", "SÃO PAULO", "SP"),
+        ("d", "u4", "01000", "Maceió", "AL"),
+        ("e", "u5", "01000", None, "AL"),
+    ]
+    out = [tuple(r) for r in customer_share_by_normalized_city(customers(spark, rows)).collect()]
+    assert out == [("sao paulo", 3, 60.0), (None, 0, 20.0), ("maceio", 1, 20.0)]
