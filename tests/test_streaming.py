@@ -26,7 +26,12 @@ from marketstar.streaming.ingest import (
 from marketstar.streaming.live import count_orders_per_hour, count_payment_types
 from marketstar.streaming.publish import publish_landed_orders
 from marketstar.streaming.runner import latest_batch, latest_rows
-from marketstar.streaming.state import current_order_state, current_status_counts, track_order_state
+from marketstar.streaming.state import (
+    current_order_state,
+    current_status_counts,
+    track_order_state,
+    upsert_order_state,
+)
 
 T0 = dt.datetime(2025, 1, 1, 12, 0, 0)
 
@@ -107,6 +112,7 @@ def _drain_all(spark, scratch, per_trigger):
         land(spark, topic, rows)
     root = f"{scratch}/run-{per_trigger}-{uuid.uuid4().hex[:6]}"
     track_order_state(stream(spark, topic, per_trigger=per_trigger), f"{root}/state", every=None)
+    upsert_order_state(stream(spark, topic, per_trigger=per_trigger), f"{root}/upsert", every=None)
     dedup_order_messages(stream(spark, topic, per_trigger=per_trigger), f"{root}/dedup", f"{root}/c1", every=None)
     count_orders_per_hour(stream(spark, topic, per_trigger=per_trigger), f"{root}/hours", f"{root}/c2", every=None)
     count_payment_types(
@@ -114,6 +120,7 @@ def _drain_all(spark, scratch, per_trigger):
     )
     return {
         "state": rows_of(current_order_state(spark, f"{root}/state"), ORDER_FIELDS),
+        "upsert": rows_of(current_order_state(spark, f"{root}/upsert"), ORDER_FIELDS),
         "counts": rows_of(current_status_counts(spark, f"{root}/state"), ["order_status", "orders"]),
         "dedup": rows_of(read_distinct_messages(spark, f"{root}/dedup"), ["partition", "offset", "order_id"]),
         "hours": rows_of(latest_rows(spark, f"{root}/hours", ["window_start"], ["orders"]), ["window_start", "orders"]),
@@ -125,6 +132,7 @@ def test_results_do_not_depend_on_batch_boundaries(spark, scratch):
     one_batch = _drain_all(spark, scratch, None)
     file_by_file = _drain_all(spark, scratch, 1)
     assert one_batch == file_by_file
+    assert one_batch["upsert"] == one_batch["state"]
     state = {r[0]: r for r in one_batch["state"]}
     assert state["o1"][2] == "delivered"  # the most complete record wins, not the latest
     assert state["o2"][2] == "created"  # the late, emptier record does not replace it
