@@ -186,3 +186,16 @@ def test_incremental_publish_takes_each_new_file_once(spark, scratch):
         "order_purchase_timestamp": "2025-01-01 10:00:00",
     }
     assert {r.topic for r in out} == {"order"}
+
+
+def test_dedup_store_takes_a_redelivered_message_once(spark, scratch):
+    topic, store, ckpt = f"{scratch}/topic", f"{scratch}/store", f"{scratch}/ckpt"
+    land(spark, topic, FILES[0])
+    dedup_order_messages(stream(spark, topic), store, ckpt, every=None)
+    first = spark.read.parquet(store).count()
+    land(spark, topic, FILES[1])  # holds a redelivery of a message of the first file
+    dedup_order_messages(stream(spark, topic), store, ckpt, every=None)
+    stored = spark.read.parquet(store)
+    # one new message: the 'delivered' record; the redelivered 'created' adds nothing
+    assert stored.count() == first + 1
+    assert stored.select("message_key").distinct().count() == stored.count()
