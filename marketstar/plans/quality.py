@@ -15,7 +15,7 @@ from marketstar.operators.quality import (
 from marketstar.schemas import ENTITIES, TOPIC_LOG_TABLE
 from marketstar.session import work_dir
 from marketstar.sources.exports import read_export, read_table
-from marketstar.sources.store import overwrite_table, read_table_at
+from marketstar.sources.store import read_table_at
 
 # Order statuses the marketplace uses (compared after lower-casing).
 ORDER_STATUSES = (
@@ -80,28 +80,30 @@ FROM market_orders
 """
 
 
-def split_orders(orders: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write clean order rows and problem rows (with their problem) to two tables.
+CLEAN = "clean"
+QUARANTINE = "quarantine"
 
-    The checked rows are computed once and checkpointed to the shared folder, so both
-    writes read the same result and the export is scanned once.
+
+def split_orders(orders: DataFrame, target: str) -> tuple[str, str]:
+    """Write clean order rows and problem rows (with their problem) as two tables.
+
+    One job checks every row once and writes it under ``target/outcome=clean`` or
+    ``target/outcome=quarantine``; each folder is a table of its own, and reading
+    ``target`` with a filter on ``outcome`` prunes to one of them. Returns the clean
+    and quarantine paths.
     """
-    checked = order_problems(orders).checkpoint()
-    overwrite_table(checked.where(F.col("problem").isNull()).drop("problem"), clean_path)
-    overwrite_table(checked.where(F.col("problem").isNotNull()), quarantine_path)
-    return checked.select("order_id", "problem")
+    outcome = F.when(F.col("problem").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
+    order_problems(orders).withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
+        target
+    )
+    return f"{target}/outcome={CLEAN}", f"{target}/outcome={QUARANTINE}"
 
 
 def run_validate_orders_export(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Validate the order export, writing clean and quarantined rows; returns each row's problem."""
-    from marketstar.session import ensure_reliable_checkpoints
-
-    ensure_reliable_checkpoints(spark)
-    root = work_dir(spark, "order-validation")
-    split_orders(read_export(spark, dataset_dir, "market_orders"), f"{root}/clean", f"{root}/quarantine")
-    clean = read_table_at(spark, f"{root}/clean").select("order_id", F.lit(None).cast("string").alias("problem"))
-    quarantined = read_table_at(spark, f"{root}/quarantine").select("order_id", "problem")
-    return clean.unionByName(quarantined)
+    target = work_dir(spark, "order-validation")
+    split_orders(read_export(spark, dataset_dir, "market_orders"), target)
+    return read_table_at(spark, target).select("order_id", "problem")
 
 
 # ------------------------------------------------------------------ duplicates

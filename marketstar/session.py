@@ -66,13 +66,6 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_reliable_checkpoints(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write to the shared checkpoint root."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-
-
 def ship_python_code() -> None:
     """Send this package's functions to Python workers by value.
 

@@ -322,3 +322,15 @@ def test_normalized_city_share_folds_spellings(spark):
     ]
     out = [tuple(r) for r in customer_share_by_normalized_city(customers(spark, rows)).collect()]
     assert out == [("sao paulo", 3, 60.0), (None, 0, 20.0), ("maceio", 1, 20.0)]
+
+
+def test_split_orders_writes_clean_and_quarantine_tables(spark, tmp_path):
+    from marketstar.plans.quality import split_orders
+
+    rows = [
+        ("o1", "c", "delivered", "2024-01-01 10:00:00", None, None, None, None),
+        ("o2", "c", "lost", "2024-01-01 10:00:00", None, None, None, None),
+    ]
+    clean, quarantine = split_orders(spark.createDataFrame(rows, ORDERS), str(tmp_path / "checked"))
+    assert [(r.order_id, r.problem) for r in spark.read.parquet(clean).collect()] == [("o1", None)]
+    assert [(r.order_id, r.problem) for r in spark.read.parquet(quarantine).collect()] == [("o2", "bad_status")]
