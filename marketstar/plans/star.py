@@ -147,7 +147,7 @@ def review_dimension(reviews: DataFrame) -> DataFrame:
 
 
 def duck_strict_ts(col: str) -> str:
-    """DuckDB text of a strict ``yyyy-MM-dd HH:mm:ss`` parse, for reference SQL."""
+    """DuckDB text of a strict ``yyyy-MM-dd HH:mm:ss`` parse, for the SQL that states a result."""
     return (
         f"CASE WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
         f"THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') END"

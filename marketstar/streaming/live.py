@@ -113,7 +113,7 @@ def run_orders_per_hour_stream(spark: SparkSession, dataset_dir: str) -> DataFra
     return latest_rows(spark, f"{root}/report", ["window_start"], ["orders"])
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- results stated in SQL
 
 _BLANK = r"[\s\x0B\x{85}\p{Z}]*"
 

@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with DuckDB reference SQL."""
+"""Helpers for comparing Spark results with the DuckDB SQL that states them."""
 
 from __future__ import annotations
 
