@@ -199,3 +199,31 @@ def test_dedup_store_takes_a_redelivered_message_once(spark, scratch):
     # one new message: the 'delivered' record; the redelivered 'created' adds nothing
     assert stored.count() == first + 1
     assert stored.select("message_key").distinct().count() == stored.count()
+
+
+def test_star_enrichment_restart_adds_only_new_records(spark, scratch, data_root):
+    from marketstar.sources.exports import read_export
+    from marketstar.sources.store import bucketed_table
+    from marketstar.streaming.ingest import STAR_ROW_COLUMNS, enrich_order_stream, item_attributes
+
+    folder = f"{data_root}/odd"
+    attrs = item_attributes(
+        read_export(spark, folder, "market_order_items"),
+        read_export(spark, folder, "market_products"),
+        read_export(spark, folder, "category_names"),
+    )
+    attrs = bucketed_table(attrs, "order_id", f"{scratch}/attrs", "test_star_item_attributes", buckets=4)
+    places = read_export(spark, folder, "market_customers")
+    topic, store, ckpt = f"{scratch}/topic", f"{scratch}/store", f"{scratch}/ckpt"
+    land(spark, topic, FILES[0])
+    enrich_order_stream(stream(spark, topic), attrs, places, store, ckpt, every=None)
+    first = read_accepted(spark, store, STAR_ROW_COLUMNS).count()
+    enrich_order_stream(stream(spark, topic), attrs, places, store, ckpt, every=None)
+    assert read_accepted(spark, store, STAR_ROW_COLUMNS).count() == first
+    land(spark, topic, FILES[1])
+    enrich_order_stream(stream(spark, topic), attrs, places, store, ckpt, every=None)
+    rows = read_accepted(spark, store, STAR_ROW_COLUMNS).collect()
+    # made-up orders have no items: one row each with null item fields
+    assert len(rows) == first + 2 and all(r.order_item_id is None for r in rows)
+    assert sorted(r.reason for r in read_quarantine(spark, store).collect()) == ["no_value", "not_object"]
+    spark.sql("DROP TABLE IF EXISTS test_star_item_attributes")
