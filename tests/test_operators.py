@@ -334,3 +334,27 @@ def test_split_orders_writes_clean_and_quarantine_tables(spark, tmp_path):
     clean, quarantine = split_orders(spark.createDataFrame(rows, ORDERS), str(tmp_path / "checked"))
     assert [(r.order_id, r.problem) for r in spark.read.parquet(clean).collect()] == [("o1", None)]
     assert [(r.order_id, r.problem) for r in spark.read.parquet(quarantine).collect()] == [("o2", "bad_status")]
+
+
+def test_late_message_report_on_made_up_records(spark):
+    from marketstar.plans.messages import late_message_report
+
+    def value(order_id, status, delivered=None):
+        doc = {"order_id": order_id, "customer_id": "c", "order_status": status}
+        if delivered:
+            doc["order_delivered_customer_date"] = delivered
+        return json.dumps(doc)
+
+    def hours(h):
+        return dt.datetime(2025, 1, 1) + dt.timedelta(hours=h)
+
+    rows = [
+        ("order", 0, 0, hours(0), "o1", value("o1", "created")),
+        ("order", 0, 1, hours(30), "o1", value("o1", "delivered", "2025-01-02 06:00:00")),
+        ("order", 0, 2, hours(31.5), "o1", value("o1", "created")),  # redelivered after the fuller one
+        ("order", 1, 0, hours(5), "o2", value("o2", "delivered", "2025-01-01 04:00:00")),
+        ("order", 1, 1, hours(5), "o2", value("o2", "created")),  # same time: not after
+        ("order", 1, 2, hours(6), "o2", "[1]"),  # rejected, never late
+    ]
+    out = late_message_report(spark.createDataFrame(rows, TOPIC_RECORD)).collect()
+    assert [(r.order_id, r.offset, r.members, r.hours_late) for r in out] == [("o1", 2, 3, 1.5)]
