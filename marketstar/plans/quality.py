@@ -93,8 +93,14 @@ def split_orders(orders: DataFrame, target: str) -> tuple[str, str]:
     and quarantine paths.
     """
     outcome = F.when(F.col("problem").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
-    order_problems(orders).withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
-        target
+    # Static overwrite: a rerun replaces both tables, also one that the new rows leave empty.
+    (
+        order_problems(orders)
+        .withColumn("outcome", outcome)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("outcome")
+        .parquet(target)
     )
     return f"{target}/outcome={CLEAN}", f"{target}/outcome={QUARANTINE}"
 

@@ -334,6 +334,10 @@ def test_split_orders_writes_clean_and_quarantine_tables(spark, tmp_path):
     clean, quarantine = split_orders(spark.createDataFrame(rows, ORDERS), str(tmp_path / "checked"))
     assert [(r.order_id, r.problem) for r in spark.read.parquet(clean).collect()] == [("o1", None)]
     assert [(r.order_id, r.problem) for r in spark.read.parquet(quarantine).collect()] == [("o2", "bad_status")]
+    # A rerun without problem rows leaves no stale quarantine behind, whatever the session's overwrite mode.
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    split_orders(spark.createDataFrame(rows[:1], ORDERS), str(tmp_path / "checked"))
+    assert [r.order_id for r in spark.read.parquet(str(tmp_path / "checked")).collect()] == ["o1"]
 
 
 def test_late_message_report_on_made_up_records(spark):
