@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -49,10 +50,48 @@ def batch_writer(target: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def change_rows(spark: SparkSession, target: str) -> DataFrame:
+    """Every change a reader must consider: the newest snapshot plus later batches.
+
+    A snapshot (written by :func:`compact_changes` under ``target/_snapshots/upto=N``,
+    a folder Spark's listing of ``target`` skips) holds the reduced rows of batches up
+    to N with their ``batch_id``; without one, all batches are read.
+    """
+    changes = spark.read.parquet(target)
+    try:
+        snapshots = spark.read.parquet(f"{target}/{SNAPSHOTS}")
+    except AnalysisException:
+        return changes
+    upto = snapshots.agg(F.max("upto")).scalar()
+    base = snapshots.where(F.col("upto") == upto).drop("upto")
+    return base.unionByName(changes.where(F.col("batch_id") > upto))
+
+
+def compact_changes(
+    spark: SparkSession, target: str, key: Sequence[str], order: Sequence[Column], values: Sequence[str]
+) -> int | None:
+    """Write the current rows of a change table as a snapshot; returns the batch it covers.
+
+    Rows are reduced per key by ``order`` (greatest wins) over the newest snapshot and
+    the batches up to the latest committed one, which is fixed before reading, so a
+    stream may keep writing meanwhile. Readers then skip the batches the snapshot
+    covers. Nothing is deleted.
+    """
+    upto = spark.read.parquet(target).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    rows = change_rows(spark, target).where(F.col("batch_id") <= upto)
+    reduced = best_per_key(rows, key, order, [*values, "batch_id"])
+    reduced.write.mode("overwrite").parquet(f"{target}/{SNAPSHOTS}/upto={upto}")
+    return upto
+
+
 def latest_rows(spark: SparkSession, target: str, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Current rows of a change table: per key, the row of the latest batch."""
-    changes = spark.read.parquet(target)
-    return best_per_key(changes, key, [F.col("batch_id")], values)
+    return best_per_key(change_rows(spark, target), key, [F.col("batch_id")], values)
 
 
 def latest_batch(spark: SparkSession, target: str) -> DataFrame:
@@ -66,4 +105,4 @@ def best_rows(
     spark: SparkSession, target: str, key: Sequence[str], order: Sequence[Column], values: Sequence[str]
 ) -> DataFrame:
     """Current rows of a change table whose rows carry their own ranking (max wins)."""
-    return best_per_key(spark.read.parquet(target), key, order, values)
+    return best_per_key(change_rows(spark, target), key, order, values)

@@ -227,3 +227,21 @@ def test_star_enrichment_restart_adds_only_new_records(spark, scratch, data_root
     assert len(rows) == first + 2 and all(r.order_item_id is None for r in rows)
     assert sorted(r.reason for r in read_quarantine(spark, store).collect()) == ["no_value", "not_object"]
     spark.sql("DROP TABLE IF EXISTS test_star_item_attributes")
+
+
+def test_compacted_state_reads_the_same_as_all_changes(spark, scratch):
+    from marketstar.streaming.runner import SNAPSHOTS
+    from marketstar.streaming.state import compact_order_state
+
+    plain, compacted = f"{scratch}/plain", f"{scratch}/compacted"
+    topic = f"{scratch}/topic"
+    for n, rows in enumerate(FILES):
+        land(spark, topic, rows)
+        upsert_order_state(stream(spark, topic), plain, every=None)
+        upsert_order_state(stream(spark, topic), compacted, every=None)
+        if n < 2:
+            assert compact_order_state(spark, compacted) == n
+    assert os.path.isdir(f"{compacted}/state/{SNAPSHOTS}/upto=1")
+    expected = rows_of(current_order_state(spark, plain), ORDER_FIELDS)
+    assert rows_of(current_order_state(spark, compacted), ORDER_FIELDS) == expected
+    assert [r[2] for r in expected] == ["delivered", "created", "SHIPPED"]
