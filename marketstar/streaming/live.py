@@ -38,6 +38,7 @@ def count_payment_types(records: DataFrame, target: str, checkpoint: str, every:
 
 
 def run_live_payment_type_counts(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Drain topic order_payment into the live count report; returns its latest table."""
     root = work_dir(spark, "live-payment-types")
     stream = subscribe_records(spark, dataset_dir, [PAYMENT_TOPIC], glob=f"{TOPIC_LOG_TABLE}.parquet")
     count_payment_types(stream, f"{root}/report", f"{root}/checkpoint", every=None)
@@ -71,6 +72,7 @@ def share_customers_by_city(
 
 
 def run_live_customer_share_by_city(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Stream the customer export into the live share report; returns its latest table."""
     root = work_dir(spark, "live-customer-share")
     stream = (
         spark.readStream.schema(CUSTOMERS).option("pathGlobFilter", "market_customers.parquet").parquet(dataset_dir)
@@ -107,6 +109,7 @@ def count_orders_per_hour(records: DataFrame, target: str, checkpoint: str, ever
 
 
 def run_orders_per_hour_stream(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Drain topic order into the per-hour order counts; returns the current count per hour."""
     root = work_dir(spark, "orders-per-hour")
     stream = subscribe_records(spark, dataset_dir, [ORDER_TOPIC], glob=f"{TOPIC_LOG_TABLE}.parquet")
     count_orders_per_hour(stream, f"{root}/report", f"{root}/checkpoint", every=None)
