@@ -40,9 +40,13 @@ def test_batch_jobs_stay_in_the_jvm_without_cartesian_products(spark, sf_dir, jo
 
 
 def test_customer_share_reads_two_columns_and_aggregates_before_totalling(spark, sf_dir):
-    text = plan_text(reports.run_customer_share_by_city(spark, sf_dir))
+    df = reports.run_customer_share_by_city(spark, sf_dir)
+    text = plan_text(df)
     assert "ReadSchema: struct<customer_id:string,customer_city:string>" in text, text
     assert "Join" not in text, text
+    df.collect()
+    # The total is summed from the grouped counts through the same shuffle.
+    assert "ReusedExchange" in plan_text(df)
 
 
 def test_topic_reports_push_the_topic_filter_into_the_scan(spark, sf_dir):
