@@ -242,6 +242,12 @@ def test_compacted_state_reads_the_same_as_all_changes(spark, scratch):
         if n < 2:
             assert compact_order_state(spark, compacted) == n
     assert os.path.isdir(f"{compacted}/state/{SNAPSHOTS}/upto=1")
+    auto = f"{scratch}/auto"
+    track_order_state(stream(spark, topic, per_trigger=1), auto, every=None, compact_every=2)
+    assert os.path.isdir(f"{auto}/state/{SNAPSHOTS}/upto=1")
+    assert rows_of(current_order_state(spark, auto), ORDER_FIELDS) == rows_of(
+        current_order_state(spark, plain), ORDER_FIELDS
+    )
     expected = rows_of(current_order_state(spark, plain), ORDER_FIELDS)
     assert rows_of(current_order_state(spark, compacted), ORDER_FIELDS) == expected
     assert [r[2] for r in expected] == ["delivered", "created", "SHIPPED"]
