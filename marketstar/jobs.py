@@ -13,6 +13,8 @@ Each entry point is a function taking a session and paths, and a command of
 * ``ingest TOPICS ROOT [--every INTERVAL]``: store order id, customer id and status of
   every valid ``order`` message, quarantine the rest, one micro-batch per interval
   (30 seconds by default) until stopped;
+* ``state TOPICS ROOT [--counts] [--compact-every N]``: keep each order's current
+  state (and, with ``--counts``, live order counts per status) from topic ``order``;
 * ``warehouse DATASET ROOT``: build the star schema and write its six tables.
 
 Every output lands under ROOT (a folder the whole cluster shares); stream checkpoints
@@ -36,6 +38,7 @@ from marketstar.sources.exports import read_export
 from marketstar.sources.topics import read_published, subscribe_kafka, subscribe_records
 from marketstar.streaming.ingest import STORED_ORDER_FIELDS, ingest_orders, read_accepted
 from marketstar.streaming.publish import publish_landed_orders
+from marketstar.streaming.state import track_order_state, upsert_order_state
 
 REPORTS = {
     "customer_share_by_city": run_customer_share_by_city,
@@ -152,6 +155,33 @@ def ingest_order_stream(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return read_accepted(spark, f"{root}/store", STORED_ORDER_FIELDS)
 
 
+def order_state(
+    spark: SparkSession,
+    topics: str,
+    root: str,
+    every: str | None = "30 seconds",
+    counts: bool = False,
+    compact_every: int | None = None,
+    kafka_servers: str | None = None,
+    glob: str | None = None,
+) -> None:
+    """Order state entry point: keep each order's current state under ``root/state``.
+
+    With ``counts``, live order counts per status are kept under ``root/counts`` too.
+    With ``compact_every``, the state is snapshotted after every that many batches.
+    Runs until stopped, or drains the available records when ``every`` is None.
+    """
+    if kafka_servers:
+        records = subscribe_kafka(spark, kafka_servers, [ORDER_TOPIC], starting_offsets="earliest")
+    else:
+        records = subscribe_records(spark, topics, [ORDER_TOPIC], glob=glob)
+    start_state = track_order_state if counts else upsert_order_state
+    upsert, quarantine = start_state(records, root, every, compact_every)
+    if every is not None:
+        upsert.awaitTermination()
+        quarantine.awaitTermination()
+
+
 # ----------------------------------------------------------------------- CLI
 
 
@@ -175,6 +205,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     c.add_argument("--every", default="30 seconds")
     c.add_argument("--kafka", default=None, help="Kafka bootstrap servers")
     c.add_argument("--glob", default=None, help="file name pattern of the stored topic records")
+    c = commands.add_parser("state", help="keep each order's current state from topic order")
+    c.add_argument("topics")
+    c.add_argument("root")
+    c.add_argument("--every", default="30 seconds")
+    c.add_argument("--counts", action="store_true", help="also keep live order counts per status")
+    c.add_argument("--compact-every", type=int, default=None, help="snapshot the state every N batches")
+    c.add_argument("--kafka", default=None, help="Kafka bootstrap servers")
+    c.add_argument("--glob", default=None, help="file name pattern of the stored topic records")
     c = commands.add_parser("warehouse", help="build and write the star schema")
     c.add_argument("dataset")
     c.add_argument("root")
@@ -189,5 +227,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         landing_publisher(spark, args.landing, args.root, args.every)
     elif args.command == "ingest":
         ingest(spark, args.topics, args.root, args.every, args.kafka, args.glob)
+    elif args.command == "state":
+        order_state(spark, args.topics, args.root, args.every, args.counts, args.compact_every, args.kafka, args.glob)
     elif args.command == "warehouse":
         run_build_star_warehouse(spark, args.dataset, args.root).show(truncate=False)

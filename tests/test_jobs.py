@@ -22,3 +22,13 @@ def test_publisher_repeats_and_appends(spark, data_root, tmp_path):
     published = read_published(spark, f"{root}/topics")
     assert published.count() == 2 * orders  # a second run publishes every order again
     assert spark.read.parquet(f"{root}/snapshot").count() == orders  # the snapshot is replaced
+
+
+def test_state_command_drains_topic_into_state_and_counts(spark, data_root, tmp_path):
+    from marketstar.streaming.state import current_order_state, current_status_counts
+
+    root = str(tmp_path / "state")
+    jobs.order_state(spark, f"{data_root}/odd", root, every=None, counts=True, compact_every=1, glob="order_topic.parquet")
+    states = current_order_state(spark, root)
+    counts = current_status_counts(spark, root)
+    assert states.count() == sum(r.orders for r in counts.collect())
