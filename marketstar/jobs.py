@@ -124,6 +124,25 @@ def landing_publisher(
 # -------------------------------------------------------------------- ingest
 
 
+def order_records(
+    spark: SparkSession,
+    topics: str,
+    kafka_servers: str | None = None,
+    glob: str | None = None,
+    batch_limit: int | None = None,
+) -> DataFrame:
+    """Stream of topic ``order`` records from Kafka or a folder of stored records.
+
+    ``batch_limit`` bounds each micro-batch, so a backlog is worked off in batches of
+    predictable size: at most that many offsets per Kafka batch
+    (``maxOffsetsPerTrigger``), or that many files per batch of a file topic.
+    """
+    if kafka_servers:
+        options = {"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else None
+        return subscribe_kafka(spark, kafka_servers, [ORDER_TOPIC], starting_offsets="earliest", options=options)
+    return subscribe_records(spark, topics, [ORDER_TOPIC], glob=glob, max_files_per_trigger=batch_limit)
+
+
 def ingest(
     spark: SparkSession,
     topics: str,
@@ -131,18 +150,17 @@ def ingest(
     every: str | None = "30 seconds",
     kafka_servers: str | None = None,
     glob: str | None = None,
+    batch_limit: int | None = None,
 ) -> None:
     """Ingest entry point: consume topic ``order`` into ``root/store``.
 
     ``topics`` is a folder of stored topic records (``glob`` picks its files), or is
     ignored when ``kafka_servers`` names a Kafka cluster. With ``every`` (default 30
     seconds) a micro-batch runs per interval until the query is stopped; with ``None``
-    the available records are drained and the call returns.
+    the available records are drained and the call returns. ``batch_limit`` bounds
+    each micro-batch (see :func:`order_records`).
     """
-    if kafka_servers:
-        records = subscribe_kafka(spark, kafka_servers, [ORDER_TOPIC], starting_offsets="earliest")
-    else:
-        records = subscribe_records(spark, topics, [ORDER_TOPIC], glob=glob)
+    records = order_records(spark, topics, kafka_servers, glob, batch_limit)
     query = ingest_orders(records, f"{root}/store", f"{root}/checkpoints/ingest", every)
     if every is not None:
         query.awaitTermination()
@@ -164,17 +182,16 @@ def order_state(
     compact_every: int | None = None,
     kafka_servers: str | None = None,
     glob: str | None = None,
+    batch_limit: int | None = None,
 ) -> None:
     """Order state entry point: keep each order's current state under ``root/state``.
 
     With ``counts``, live order counts per status are kept under ``root/counts`` too.
-    With ``compact_every``, the state is snapshotted after every that many batches.
-    Runs until stopped, or drains the available records when ``every`` is None.
+    With ``compact_every``, the state is snapshotted after every that many batches;
+    ``batch_limit`` bounds each micro-batch (see :func:`order_records`). Runs until
+    stopped, or drains the available records when ``every`` is None.
     """
-    if kafka_servers:
-        records = subscribe_kafka(spark, kafka_servers, [ORDER_TOPIC], starting_offsets="earliest")
-    else:
-        records = subscribe_records(spark, topics, [ORDER_TOPIC], glob=glob)
+    records = order_records(spark, topics, kafka_servers, glob, batch_limit)
     start_state = track_order_state if counts else upsert_order_state
     upsert, quarantine = start_state(records, root, every, compact_every)
     if every is not None:
@@ -205,6 +222,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     c.add_argument("--every", default="30 seconds")
     c.add_argument("--kafka", default=None, help="Kafka bootstrap servers")
     c.add_argument("--glob", default=None, help="file name pattern of the stored topic records")
+    c.add_argument("--batch-limit", type=int, default=None, help="offsets (Kafka) or files per micro-batch")
     c = commands.add_parser("state", help="keep each order's current state from topic order")
     c.add_argument("topics")
     c.add_argument("root")
@@ -213,6 +231,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     c.add_argument("--compact-every", type=int, default=None, help="snapshot the state every N batches")
     c.add_argument("--kafka", default=None, help="Kafka bootstrap servers")
     c.add_argument("--glob", default=None, help="file name pattern of the stored topic records")
+    c.add_argument("--batch-limit", type=int, default=None, help="offsets (Kafka) or files per micro-batch")
     c = commands.add_parser("warehouse", help="build and write the star schema")
     c.add_argument("dataset")
     c.add_argument("root")
@@ -226,8 +245,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "publish-landing":
         landing_publisher(spark, args.landing, args.root, args.every)
     elif args.command == "ingest":
-        ingest(spark, args.topics, args.root, args.every, args.kafka, args.glob)
+        ingest(spark, args.topics, args.root, args.every, args.kafka, args.glob, args.batch_limit)
     elif args.command == "state":
-        order_state(spark, args.topics, args.root, args.every, args.counts, args.compact_every, args.kafka, args.glob)
+        order_state(
+            spark, args.topics, args.root, args.every, args.counts, args.compact_every, args.kafka, args.glob, args.batch_limit
+        )
     elif args.command == "warehouse":
         run_build_star_warehouse(spark, args.dataset, args.root).show(truncate=False)

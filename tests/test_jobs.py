@@ -28,7 +28,9 @@ def test_state_command_drains_topic_into_state_and_counts(spark, data_root, tmp_
     from marketstar.streaming.state import current_order_state, current_status_counts
 
     root = str(tmp_path / "state")
-    jobs.order_state(spark, f"{data_root}/odd", root, every=None, counts=True, compact_every=1, glob="order_topic.parquet")
+    jobs.order_state(
+        spark, f"{data_root}/odd", root, every=None, counts=True, compact_every=1, glob="order_topic.parquet", batch_limit=1
+    )
     states = current_order_state(spark, root)
     counts = current_status_counts(spark, root)
     assert states.count() == sum(r.orders for r in counts.collect())
