@@ -10,8 +10,10 @@ Layout:
 * ``sources``   readers and writers: exports, landing folders, archives, topics, stores
 * ``functions`` column expressions: strict timestamps, JSON envelopes, text checks
 * ``operators`` reusable DataFrame -> DataFrame building blocks
-* ``plans``     the batch jobs (reports, star schema, quality checks, messages)
+* ``plans``     the batch jobs (reports, star schema, analytics, quality checks,
+                messages, and the SQL surface in ``plans.sql``)
 * ``streaming`` the streaming jobs (ingest, upserts, live counts, incremental publish)
+* ``jobs``      the entry points and the ``python -m marketstar`` command line
 """
 
 __version__ = "0.1.0"
