@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketstar.functions.timestamps import hours_between, strict_timestamp
 from marketstar.operators.joins import broadcast_if_small
 from marketstar.operators.ranking import ranked_first_rows, top_k_per_group
-from marketstar.functions.timestamps import hours_between, strict_timestamp
 from marketstar.plans.star import ORDER_FACT_SQL, duck_strict_ts, fact_from
 from marketstar.sources.exports import read_export
 
@@ -327,6 +327,51 @@ def run_seller_delivery_performance(spark: SparkSession, dataset_dir: str) -> Da
     )
 
 
+def payment_mix_by_state(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Payment records and value per customer state and payment type, with each type's
+    share of its state's payment records.
+
+    Every payment row of a known order counts, exact repeats included; the state comes
+    from the order's customer record (null when there is none). Orders are reduced to
+    (order id, state) before they meet the payments, and the share's window is
+    partitioned by state over the grouped rows, a handful per state.
+    """
+    order_state = orders.select("order_id", "customer_id").join(
+        customers.select("customer_id", "customer_state"), "customer_id", "left"
+    ).select("order_id", "customer_state")
+    grouped = (
+        payments.select("order_id", "payment_type", "payment_value")
+        .join(order_state, "order_id")
+        .groupBy("customer_state", "payment_type")
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("payment_value").cast(REVENUE).alias("total_value"))
+    )
+    per_state = Window.partitionBy("customer_state")
+    return grouped.withColumn(
+        "share", F.col("payments").cast("double") * 100.0 / F.sum("payments").over(per_state)
+    )
+
+
+PAYMENT_MIX_BY_STATE_SQL = """
+WITH p AS (
+  SELECT c.customer_state, p.payment_type, p.payment_value
+  FROM market_payments p JOIN market_orders o ON o.order_id = p.order_id
+  LEFT JOIN market_customers c ON c.customer_id = o.customer_id),
+g AS (SELECT customer_state, payment_type, count(*) AS payments, sum(payment_value) AS total_value
+      FROM p GROUP BY customer_state, payment_type)
+SELECT customer_state, payment_type, payments, total_value,
+       CAST(payments AS DOUBLE) * 100.0 / sum(payments) OVER (PARTITION BY customer_state) AS share
+FROM g
+"""
+
+
+def run_payment_mix_by_state(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    return payment_mix_by_state(
+        read_export(spark, dataset_dir, "market_payments"),
+        read_export(spark, dataset_dir, "market_orders"),
+        read_export(spark, dataset_dir, "market_customers"),
+    )
+
+
 # ---------------------------------------------------------------------- reviews
 
 
