@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketstar.functions.timestamps import hours_between, strict_timestamp
 from marketstar.operators.joins import broadcast_if_small
 from marketstar.operators.ranking import ranked_first_rows, top_k_per_group
+from marketstar.operators.shares import percent_of
 from marketstar.plans.star import ORDER_FACT_SQL, duck_strict_ts, fact_from
 from marketstar.sources.exports import read_export
 
@@ -372,6 +373,32 @@ def run_payment_mix_by_state(spark: SparkSession, dataset_dir: str) -> DataFrame
     )
 
 
+def basket_size_distribution(fact: DataFrame) -> DataFrame:
+    """Orders per basket size: the number of item rows an order has in the fact.
+
+    Orders without items (one fact row with null item fields) have size 0. Sizes are
+    counted per order first, so the second grouping sees one row per order and ends
+    in a handful of rows; ``share`` is each size's percentage of all orders.
+    """
+    sizes = fact.groupBy("order_id").agg(F.count("order_item_id").alias("items"))
+    per_size = sizes.groupBy("items").agg(F.count(F.lit(1)).alias("orders"))
+    total = per_size.agg(F.sum("orders")).scalar()
+    return per_size.select("items", "orders", percent_of(F.col("orders"), total).alias("share"))
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH f AS ({ORDER_FACT_SQL}),
+s AS (SELECT order_id, count(order_item_id) AS items FROM f GROUP BY order_id)
+SELECT CAST(items AS BIGINT) AS items, count(*) AS orders,
+       CAST(count(*) AS DOUBLE) * 100 / (SELECT count(*) FROM s) AS share
+FROM s GROUP BY items
+"""
+
+
+def run_basket_size_distribution(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    return basket_size_distribution(fact_from(spark, dataset_dir))
+
+
 # ---------------------------------------------------------------------- reviews
 
 
