@@ -14,7 +14,8 @@ from marketstar.functions.timestamps import hours_between, strict_timestamp
 from marketstar.operators.joins import broadcast_if_small
 from marketstar.operators.ranking import ranked_first_rows, top_k_per_group
 from marketstar.operators.shares import percent_of
-from marketstar.plans.star import ORDER_FACT_SQL, duck_strict_ts, fact_from
+from marketstar.plans.result_sql import strict_ts
+from marketstar.plans.star import ORDER_FACT_SQL, fact_from
 from marketstar.sources.exports import read_export
 
 REVENUE = "decimal(22,2)"
@@ -313,8 +314,8 @@ SELLER_DELIVERY_PERFORMANCE_SQL = f"""
 WITH i AS (SELECT DISTINCT * FROM market_order_items),
 r AS (
   SELECT i.seller_id,
-         date_diff('second', {duck_strict_ts('i.shipping_limit_date')},
-                   {duck_strict_ts('o.order_delivered_carrier_date')}) / 3600.0 AS h
+         date_diff('second', {strict_ts('i.shipping_limit_date')},
+                   {strict_ts('o.order_delivered_carrier_date')}) / 3600.0 AS h
   FROM i JOIN market_orders o ON o.order_id = i.order_id)
 SELECT seller_id, count(*) AS items, count(h) AS dated_items, count(*) FILTER (WHERE h > 0) AS late_items,
        avg(h) FILTER (WHERE h > 0) AS avg_hours_late

@@ -12,6 +12,7 @@ from marketstar.operators.quality import (
     orphan_counts,
     union_all,
 )
+from marketstar.plans.result_sql import bad_ts
 from marketstar.schemas import ENTITIES, TOPIC_LOG_TABLE
 from marketstar.session import work_dir
 from marketstar.sources.exports import read_export, read_table
@@ -56,24 +57,17 @@ def validate_orders_export(orders: DataFrame) -> DataFrame:
     return order_problems(orders).select("order_id", "problem")
 
 
-def _duck_bad_ts(col: str) -> str:
-    return (
-        f"(NOT coalesce(regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}'), false) "
-        f"OR try_strptime({col}, '%Y-%m-%d %H:%M:%S') IS NULL)"
-    )
-
-
 VALIDATE_ORDERS_EXPORT_SQL = f"""
 SELECT order_id, CASE
   WHEN NOT coalesce(lower(order_status) IN ('delivered','shipped','canceled','unavailable','invoiced',
                                              'processing','created','approved'), false) THEN 'bad_status'
-  WHEN {_duck_bad_ts('order_purchase_timestamp')} THEN 'bad_purchase_timestamp'
-  WHEN order_approved_at IS NOT NULL AND {_duck_bad_ts('order_approved_at')} THEN 'bad_date:order_approved_at'
-  WHEN order_delivered_carrier_date IS NOT NULL AND {_duck_bad_ts('order_delivered_carrier_date')}
+  WHEN {bad_ts('order_purchase_timestamp')} THEN 'bad_purchase_timestamp'
+  WHEN order_approved_at IS NOT NULL AND {bad_ts('order_approved_at')} THEN 'bad_date:order_approved_at'
+  WHEN order_delivered_carrier_date IS NOT NULL AND {bad_ts('order_delivered_carrier_date')}
     THEN 'bad_date:order_delivered_carrier_date'
-  WHEN order_delivered_customer_date IS NOT NULL AND {_duck_bad_ts('order_delivered_customer_date')}
+  WHEN order_delivered_customer_date IS NOT NULL AND {bad_ts('order_delivered_customer_date')}
     THEN 'bad_date:order_delivered_customer_date'
-  WHEN order_estimated_delivery_date IS NOT NULL AND {_duck_bad_ts('order_estimated_delivery_date')}
+  WHEN order_estimated_delivery_date IS NOT NULL AND {bad_ts('order_estimated_delivery_date')}
     THEN 'bad_date:order_estimated_delivery_date'
   END AS problem
 FROM market_orders

@@ -10,6 +10,7 @@ from marketstar.functions.timestamps import days_between, hours_between, strict_
 from marketstar.operators.latest import best_per_key
 from marketstar.operators.ranking import first_rows, paginate, ranked_first_rows
 from marketstar.operators.shares import largest_first, percent_of, share_of_total
+from marketstar.plans.result_sql import strict_ts
 from marketstar.schemas import ORDER_FIELDS
 from marketstar.session import work_dir
 from marketstar.sources.exports import read_export
@@ -452,20 +453,12 @@ def order_lifecycle_durations(orders: DataFrame) -> DataFrame:
     )
 
 
-def _duck_ts(col: str) -> str:
-    # Strict timestamp parse in DuckDB: exact shape, then a real calendar time.
-    return (
-        f"CASE WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
-        f"THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') END"
-    )
-
-
 ORDER_LIFECYCLE_DURATIONS_SQL = f"""
 SELECT order_id,
-  date_diff('second', {_duck_ts('order_purchase_timestamp')}, {_duck_ts('order_approved_at')}) / 3600.0 AS hours_to_approval,
-  date_diff('second', {_duck_ts('order_purchase_timestamp')}, {_duck_ts('order_delivered_carrier_date')}) / 3600.0 AS hours_to_carrier,
-  date_diff('second', {_duck_ts('order_purchase_timestamp')}, {_duck_ts('order_delivered_customer_date')}) / 3600.0 AS hours_to_delivery,
-  date_diff('second', {_duck_ts('order_estimated_delivery_date')}, {_duck_ts('order_delivered_customer_date')}) / 86400.0 AS days_vs_estimate
+  date_diff('second', {strict_ts('order_purchase_timestamp')}, {strict_ts('order_approved_at')}) / 3600.0 AS hours_to_approval,
+  date_diff('second', {strict_ts('order_purchase_timestamp')}, {strict_ts('order_delivered_carrier_date')}) / 3600.0 AS hours_to_carrier,
+  date_diff('second', {strict_ts('order_purchase_timestamp')}, {strict_ts('order_delivered_customer_date')}) / 3600.0 AS hours_to_delivery,
+  date_diff('second', {strict_ts('order_estimated_delivery_date')}, {strict_ts('order_delivered_customer_date')}) / 86400.0 AS days_vs_estimate
 FROM market_orders
 """
 
@@ -491,8 +484,8 @@ def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFram
 
 DELIVERY_DELAY_BY_STATE_SQL = f"""
 WITH d AS (
-  SELECT customer_id, {_duck_ts('order_delivered_customer_date')} AS dl,
-         {_duck_ts('order_estimated_delivery_date')} AS es
+  SELECT customer_id, {strict_ts('order_delivered_customer_date')} AS dl,
+         {strict_ts('order_estimated_delivery_date')} AS es
   FROM market_orders)
 SELECT c.customer_state, count(*) AS delivered_orders, count(*) FILTER (WHERE dl > es) AS late_orders,
        avg(date_diff('second', es, dl) / 86400.0) AS avg_delay_days

@@ -20,6 +20,7 @@ from marketstar.functions.timestamps import strict_timestamp
 from marketstar.operators.joins import broadcast_if_small
 from marketstar.operators.latest import best_per_key
 from marketstar.operators.quality import union_all
+from marketstar.plans.result_sql import strict_ts
 from marketstar.schemas import ORDER_DATE_FIELDS
 from marketstar.session import work_dir
 from marketstar.sources.exports import read_export
@@ -146,14 +147,6 @@ def review_dimension(reviews: DataFrame) -> DataFrame:
     )
 
 
-def duck_strict_ts(col: str) -> str:
-    """DuckDB text of a strict ``yyyy-MM-dd HH:mm:ss`` parse, for the SQL that states a result."""
-    return (
-        f"CASE WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
-        f"THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') END"
-    )
-
-
 REVIEW_DIMENSION_SQL = f"""
 WITH r AS (
   SELECT *, row_number() OVER (PARTITION BY review_id
@@ -161,8 +154,8 @@ WITH r AS (
     count(DISTINCT order_id) OVER (PARTITION BY review_id) AS order_count
   FROM market_reviews)
 SELECT review_id, review_score, review_comment_title, review_comment_message,
-       {duck_strict_ts('review_creation_date')} AS review_creation_date,
-       {duck_strict_ts('review_answer_timestamp')} AS review_answer_timestamp, order_count
+       {strict_ts('review_creation_date')} AS review_creation_date,
+       {strict_ts('review_answer_timestamp')} AS review_answer_timestamp, order_count
 FROM r WHERE rn = 1
 """
 
@@ -220,11 +213,11 @@ r AS (SELECT order_id, arg_max(review_id, (review_creation_date, review_id)) AS
       FROM market_reviews GROUP BY order_id)
 SELECT o.order_id, i.order_item_id, o.customer_id, i.product_id, i.seller_id,
        p.product_category_name, r.review_id, i.price, i.freight_value, o.order_status,
-       {duck_strict_ts('o.order_purchase_timestamp')} AS order_purchase_timestamp,
-       {duck_strict_ts('o.order_approved_at')} AS order_approved_at,
-       {duck_strict_ts('o.order_delivered_carrier_date')} AS order_delivered_carrier_date,
-       {duck_strict_ts('o.order_delivered_customer_date')} AS order_delivered_customer_date,
-       {duck_strict_ts('o.order_estimated_delivery_date')} AS order_estimated_delivery_date
+       {strict_ts('o.order_purchase_timestamp')} AS order_purchase_timestamp,
+       {strict_ts('o.order_approved_at')} AS order_approved_at,
+       {strict_ts('o.order_delivered_carrier_date')} AS order_delivered_carrier_date,
+       {strict_ts('o.order_delivered_customer_date')} AS order_delivered_customer_date,
+       {strict_ts('o.order_estimated_delivery_date')} AS order_estimated_delivery_date
 FROM market_orders o
 LEFT JOIN i ON i.order_id = o.order_id
 LEFT JOIN r ON r.order_id = o.order_id

@@ -16,6 +16,8 @@ from marketstar.functions.json import is_json_object, json_text_members
 from marketstar.functions.timestamps import strict_timestamp
 from marketstar.operators.messages import accepted, classify
 from marketstar.operators.shares import percent_of
+from marketstar.plans.result_sql import accepted as accepted_sql
+from marketstar.plans.result_sql import is_object
 from marketstar.schemas import CUSTOMERS, ORDER_TOPIC, PAYMENT_TOPIC, TOPIC_LOG_TABLE
 from marketstar.session import work_dir
 from marketstar.sources.topics import subscribe_records
@@ -118,13 +120,10 @@ def run_orders_per_hour_stream(spark: SparkSession, dataset_dir: str) -> DataFra
 
 # ------------------------------------------------------- results stated in SQL
 
-_BLANK = r"[\s\x0B\x{85}\p{Z}]*"
-
 LIVE_PAYMENT_TYPE_COUNTS_SQL = f"""
 SELECT json_extract_string(value, '$.payment_type') AS payment_type, count(*) AS count
 FROM order_topic
-WHERE topic = 'order_payment' AND value IS NOT NULL AND NOT regexp_full_match(value, '{_BLANK}')
-  AND json_valid(value) AND json_type(value) = 'OBJECT'
+WHERE topic = 'order_payment' AND {is_object()}
 GROUP BY 1
 """
 
@@ -142,9 +141,7 @@ WITH r AS (
               THEN try_strptime(json_extract_string(value, '$.order_purchase_timestamp'), '%Y-%m-%d %H:%M:%S')
          END AS ts
   FROM order_topic
-  WHERE topic = 'order' AND value IS NOT NULL AND NOT regexp_full_match(value, '{_BLANK}')
-    AND json_valid(value) AND json_type(value) = 'OBJECT'
-    AND json_extract_string(value, '$.order_id') IS NOT NULL)
+  WHERE topic = 'order' AND {accepted_sql()})
 SELECT date_trunc('hour', ts) AS window_start, count(DISTINCT order_id) AS orders
 FROM r WHERE ts IS NOT NULL GROUP BY 1
 """
