@@ -55,3 +55,18 @@ def test_enrichment_keeps_rows_and_total(spark, data_root, dataset):
     a = fact.agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("t")).first()
     b = enriched.agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("t")).first()
     assert (a.n, a.t) == (b.n, b.t)
+
+
+def test_pages_partition_the_sellers(spark, data_root):
+    from marketstar.plans.reports import paginate_collection
+
+    sellers = read_export(spark, f"{data_root}/sf0.01", "market_sellers")
+    size, page, seen = 97, 1, []
+    while True:
+        rows = [r.seller_id for r in paginate_collection(sellers, page, size).collect()]
+        if not rows:
+            break
+        assert len(rows) <= size
+        seen += rows
+        page += 1
+    assert seen == sorted(r.seller_id for r in sellers.collect())
