@@ -124,7 +124,7 @@ def landing_publisher(
 # -------------------------------------------------------------------- ingest
 
 
-def order_records(
+def order_topic_stream(
     spark: SparkSession,
     topics: str,
     kafka_servers: str | None = None,
@@ -158,9 +158,9 @@ def ingest(
     ignored when ``kafka_servers`` names a Kafka cluster. With ``every`` (default 30
     seconds) a micro-batch runs per interval until the query is stopped; with ``None``
     the available records are drained and the call returns. ``batch_limit`` bounds
-    each micro-batch (see :func:`order_records`).
+    each micro-batch (see :func:`order_topic_stream`).
     """
-    records = order_records(spark, topics, kafka_servers, glob, batch_limit)
+    records = order_topic_stream(spark, topics, kafka_servers, glob, batch_limit)
     query = ingest_orders(records, f"{root}/store", f"{root}/checkpoints/ingest", every)
     if every is not None:
         query.awaitTermination()
@@ -188,10 +188,10 @@ def order_state(
 
     With ``counts``, live order counts per status are kept under ``root/counts`` too.
     With ``compact_every``, the state is snapshotted after every that many batches;
-    ``batch_limit`` bounds each micro-batch (see :func:`order_records`). Runs until
+    ``batch_limit`` bounds each micro-batch (see :func:`order_topic_stream`). Runs until
     stopped, or drains the available records when ``every`` is None.
     """
-    records = order_records(spark, topics, kafka_servers, glob, batch_limit)
+    records = order_topic_stream(spark, topics, kafka_servers, glob, batch_limit)
     start_state = track_order_state if counts else upsert_order_state
     upsert, quarantine = start_state(records, root, every, compact_every)
     if every is not None:
