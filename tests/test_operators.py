@@ -153,6 +153,8 @@ def test_best_per_key_orders_by_struct_with_null_lowest(spark):
         ("2024-01-01 10:00:00 ", None),
         ("2024-01-01T10:00:00", None),
         ("2024-01-01 10:00:00.5", None),
+        ("2024-01-01 10:00:00\n", None),
+        ("2024-01-01 10:00:00\r\n", None),
         (None, None),
     ],
 )
