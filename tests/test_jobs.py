@@ -34,3 +34,16 @@ def test_state_command_drains_topic_into_state_and_counts(spark, data_root, tmp_
     states = current_order_state(spark, root)
     counts = current_status_counts(spark, root)
     assert states.count() == sum(r.orders for r in counts.collect())
+
+
+def test_landing_publisher_publishes_each_file_once(spark, tmp_path):
+    from marketstar.schemas import ORDER_FIELDS
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # made-up order rows landed as a headered export file
+    (landing / "orders-001.csv").write_text(",".join(ORDER_FIELDS) + "\no1,c1,created,2025-01-01 10:00:00,,,,\n")
+    root = str(tmp_path / "root")
+    jobs.landing_publisher(spark, str(landing), root, every=None)
+    jobs.landing_publisher(spark, str(landing), root, every=None)
+    assert [r.key for r in read_published(spark, f"{root}/topics").collect()] == ["o1"]
