@@ -400,6 +400,50 @@ def run_basket_size_distribution(spark: SparkSession, dataset_dir: str) -> DataF
     return basket_size_distribution(fact_from(spark, dataset_dir))
 
 
+def seller_repeat_buyers(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per seller: buyers, buyers with two or more distinct orders from the seller, and
+    their share.
+
+    A buyer is the ``customer_unique_id`` of the order's customer record; item rows
+    of unknown orders and orders without a customer record are left out. Grouping on
+    (seller, buyer) first keeps a hot seller's work spread over many buyers.
+    """
+    buyers = orders.select("order_id", "customer_id").join(
+        customers.select("customer_id", "customer_unique_id"), "customer_id"
+    ).where(F.col("customer_unique_id").isNotNull())
+    per_pair = (
+        items.select("order_id", "seller_id")
+        .where(F.col("seller_id").isNotNull())
+        .join(buyers.select("order_id", "customer_unique_id"), "order_id")
+        .groupBy("seller_id", "customer_unique_id")
+        .agg(F.count_distinct("order_id").alias("_orders"))
+    )
+    return per_pair.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("_orders") >= 2).alias("repeat_buyers")
+    ).withColumn("share", percent_of(F.col("repeat_buyers"), F.col("buyers")))
+
+
+SELLER_REPEAT_BUYERS_SQL = """
+WITH b AS (
+  SELECT i.seller_id, c.customer_unique_id, count(DISTINCT i.order_id) AS n
+  FROM market_order_items i JOIN market_orders o ON o.order_id = i.order_id
+  JOIN market_customers c ON c.customer_id = o.customer_id
+  WHERE i.seller_id IS NOT NULL AND c.customer_unique_id IS NOT NULL
+  GROUP BY 1, 2)
+SELECT seller_id, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
+       CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) * 100 / count(*) AS share
+FROM b GROUP BY seller_id
+"""
+
+
+def run_seller_repeat_buyers(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    return seller_repeat_buyers(
+        read_export(spark, dataset_dir, "market_order_items"),
+        read_export(spark, dataset_dir, "market_orders"),
+        read_export(spark, dataset_dir, "market_customers"),
+    )
+
+
 # ---------------------------------------------------------------------- reviews
 
 
