@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.llm.components import connected_components
-from marketstar.llm.tables import read_documents, stored
+from marketstar.llm.tables import broadcast_if_fits, read_documents, stored
 from marketstar.llm.words import shingles, word_runs
 from marketstar.session import ship_python_code
 
@@ -97,7 +97,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     ids = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "pair-ids")
     sets = F.arrow_udf(_sets(size), "array<bigint>").asNondeterministic()
-    found = stored(docs.join(ids, "id", "left_semi").select("id", sets("text").alias("s")).dropDuplicates(["id"]), "sets")
+    wanted = docs.join(broadcast_if_fits(ids, 32), "id", "left_semi")
+    found = stored(wanted.select("id", sets("text").alias("s")).dropDuplicates(["id"]), "sets")
     both = pairs.join(found.select(F.col("id").alias("a"), F.col("s").alias("sa")), "a").join(
         found.select(F.col("id").alias("b"), F.col("s").alias("sb")), "b"
     )
@@ -125,19 +126,24 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     # Equal sets count once, by their smallest id.
     texts = profiles.where("n > 0").groupBy("n", "content").agg(F.min("id").alias("text_id"))
     texts = stored(texts, "texts")
-    own = profiles.join(texts.select(F.col("text_id").alias("id")), "id", "left_semi").where("n > 0")
-    own = own.withColumn("prefix_hash", F.xxhash64("prefix"))
-    leaders = own.groupBy("n", "prefix_hash").agg(F.min("id").alias("leader"))
-    grouped = own.join(leaders, ["n", "prefix_hash"])
-    postings = stored(grouped.select("id", "n", "leader", F.posexplode("prefix").alias("pos", "shingle")), "postings")
+    own = profiles.join(broadcast_if_fits(texts.select(F.col("text_id").alias("id")), 32), "id", "left_semi")
+    own = own.where("n > 0").withColumn("prefix_hash", F.xxhash64("prefix"))
+    leaders = own.groupBy("n", "prefix_hash").agg(F.min("id").alias("leader"), F.count("*").alias("members"))
+    followers = own.select("id", "n", "prefix_hash").join(leaders.where("members > 1"), ["n", "prefix_hash"]).where("id != leader")
+    followers = stored(followers.select("id", "leader"), "followers")
+    # Most prefix shingles are in one text only and can't link anything, so only the others are kept.
+    every = own.select("id", "n", F.posexplode("prefix").alias("pos", "shingle"))
+    repeated = every.groupBy("shingle").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("shingle")
+    repeated = stored(repeated, "repeated")
+    postings = stored(every.join(broadcast_if_fits(repeated, 32), "shingle", "left_semi"), "postings")
 
     # First join: each group against the hub of its prefix shingles, each member against its leader.
-    led = postings.where("id = leader")
+    led = postings.join(followers, "id", "left_anti")
     hubs = led.groupBy("shingle").agg(F.min(F.struct("pos", "n", "id")).alias("hub"), F.count("*").alias("times"))
     met = led.alias("x").join(hubs.where("times > 1").select("shingle", "hub.*").alias("h"), "shingle")
     met = met.where((F.col("x.id") != F.col("h.id")) & _may_match("x", "h", percent))
     candidates = met.select(F.col("x.id").alias("a"), F.col("h.id").alias("b")).union(
-        postings.where("id != leader and pos = 0").select("id", "leader")
+        followers.select("id", "leader")
     )
     links = stored(_verified(candidates, docs, size, percent).select("a", "b"), "links")
     parts = connected_components(links)
