@@ -5,13 +5,17 @@ each rank takes one to four bytes. The lengths stand apart from the bytes: one c
 byte holds the lengths of four ids, so a reader looks up lengths in a table and gathers
 all ids of a document at once instead of walking through them.
 
-A written folder holds ``ids`` (one row per document in ascending order of id) and
-``ranks`` (the id of each rank, at most as many rows as the vocabulary has entries).
+Documents follow each other in ascending order of id, and some million ids make up a block.
+A block is one row of a Parquet table and holds its own table of ranks, so it is written in
+one pass and read without anything else.
 """
 
 from __future__ import annotations
 
+import itertools
 import os
+import re
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +27,49 @@ from marketstar.llm.words import WordRun, word_runs
 from marketstar.session import ship_python_code, work_dir
 
 END_ID = 1
+MARKS = ".,!?*$%&#|"
+PLAIN_WORD = re.compile(r"([^\W\d_]+)([.,!?*$%&#|]*)")
 
 
 class WordEncoder:
-    """Encodes words that a tokenizer treats independently, each distinct word once per task."""
+    """Encodes words that a tokenizer treats independently, each distinct word once per task.
+
+    Where the tokenizer also separates letters from the marks after them, or ignores case,
+    the forms of a word share one encoding.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = tokenizer.model
+        self.clean = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.pieces = tokenizer.pre_tokenizer.pre_tokenize_str
+        letters = string.ascii_lowercase
+        self.separates = all(len(self.pieces("a" + mark)) == 2 for mark in MARKS)
+        self.folds = self.clean(letters.upper()) == letters
+        self.keeps_letters = self.clean(letters) == letters and [p for p, _ in self.pieces(letters)] == [letters]
+        self.parts: dict[str, list[int]] = {}
         self.known: dict[int, int] = {}
         self.lengths = self.starts = self.ids = np.zeros(0, np.int64)
 
+    def part_ids(self, part: str) -> list[int]:
+        ids = self.parts.get(part)
+        if ids is None:
+            whole = self.keeps_letters and part.isascii() and part.islower() and part.isalpha()
+            pieces = [part] if whole else [p for p, _ in self.pieces(self.clean(part))]
+            ids = self.parts[part] = [token.id for p in pieces for token in self.model.tokenize(p)]
+        return ids
+
+    def word_ids(self, word: str) -> list[int]:
+        plain = PLAIN_WORD.fullmatch(word) if self.separates else None
+        if not plain:
+            return self.part_ids(word)
+        letters, marks = plain.groups()
+        if self.folds and letters.isascii():
+            letters = letters.lower()
+        return self.part_ids(letters) + self.part_ids(marks) if marks else self.part_ids(letters)
+
     def encode(self, run: WordRun) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a run of texts, and where each text's ids begin (one more entry for the end)."""
         hashes, first, which = np.unique(run.hashes, return_index=True, return_inverse=True)
@@ -44,13 +77,13 @@ class WordEncoder:
         new = np.flatnonzero(places < 0)
         if len(new):
             words = [run.data[run.starts[i] : run.ends[i]].tobytes().decode("utf-8", "replace") for i in first[new]]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            found = [self.word_ids(w) for w in words]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             places[new] = len(self.lengths) + np.arange(len(new))
             self.known.update(zip(hashes[new].tolist(), places[new].tolist()))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, *found]).astype(np.int64)
+            self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(found), np.int64, lengths.sum())])
         word = places[which]
         ends = np.concatenate([[0], np.cumsum(self.lengths[word])])
         shift = np.repeat(self.starts[word] - ends[:-1], self.lengths[word])
@@ -77,59 +110,69 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-def _count_ids(tokenizer_json: str):
-    def count(batches):
-        encoder, total = WordEncoder(tokenizer_json), np.zeros(0, np.int64)
-        for batch in batches:
-            for run in word_runs(batch.column(0), lower=False):
-                seen = np.bincount(encoder.encode(run)[0], minlength=len(total))
-                seen[: len(total)] += total
-                total = seen
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
-
-    return count
-
+def _blocks(tokenizer_json: str, block_ids: int):
+    def block(at: int, part: int, docs: list[pa.Array], sizes: list[np.ndarray], ids: list[np.ndarray]) -> dict:
+        flat = np.concatenate(ids)
+        counts = np.bincount(flat)
+        by_rank = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+        rank_of = np.zeros(len(counts), np.int64)
+        rank_of[by_rank] = np.arange(len(by_rank))
+        control, data = pack(rank_of[flat])
+        row = {"part": part, "start_in_part": at, "n_ids": len(flat), "doc_ids": pa.concat_arrays(docs).to_pylist(), "sizes": np.concatenate(sizes)}
+        return row | {"ranks": by_rank.astype("<u4").tobytes(), "control": control, "data": data}
 
-def _encode(tokenizer_json: str, rank_of: np.ndarray):
     def encode(batches):
-        encoder, written = WordEncoder(tokenizer_json), 0
-        for batch in batches:
-            for run in word_runs(batch.column(1), lower=False):
-                ids, bounds = encoder.encode(run)
-                rows = []
-                for a, b in zip(bounds, bounds[1:]):
-                    rows.append((written, int(b - a) + 1, *pack(rank_of[np.append(ids[a:b], END_ID)])))
-                    written += rows[-1][1]
-                columns = [batch.column(0).slice(run.first_row, len(rows)), batch.column(2).slice(run.first_row, len(rows))]
-                columns += [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "part", "start_in_part", "n_tokens", "control", "data"])
+        encoder, written, part = WordEncoder(tokenizer_json), 0, 0
+        docs, sizes, ids = [], [], []
+        batches = iter(batches)
+        while True:
+            batch = next(batches, None)
+            full = sum(map(len, ids)) >= block_ids
+            if docs and (batch is None or full):
+                row = block(written, part, docs, sizes, ids)
+                yield pa.RecordBatch.from_arrays([pa.array([v], pa.list_(docs[0].type)) if k == "doc_ids" else pa.array([v]) for k, v in row.items()], names=list(row))
+                written += row["n_ids"]
+                docs, sizes, ids = [], [], []
+            if batch is None:
+                return
+            for run in word_runs(batch.column(1), lower=False, run_bytes=1 << 21):
+                found, bounds = encoder.encode(run)
+                part = batch.column(2)[0].as_py()
+                docs.append(batch.column(0).slice(run.first_row, len(bounds) - 1))
+                sizes.append(np.diff(bounds) + 1)
+                ids.append(np.insert(found, bounds[1:], END_ID))
 
     return encode
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, doc_id: str = "doc_id", text: str = "text") -> None:
+def write_token_files(
+    docs: DataFrame, path: str, tokenizer_json: str, doc_id: str = "doc_id", text: str = "text", block_ids: int = 1 << 22
+) -> None:
     """Encode every whole text, end each document with id 1, and write the folder ``path``.
 
-    The tokenizer must split at white space. A null text is encoded as an empty one, so it
-    has the end id only. Rows that repeat an id are documents of their own; an empty table
-    gives files without rows. Texts are encoded after they are dealt out in order of id,
-    so each file holds a range of ids.
+    The tokenizer must split at white space and drop it. A null text is encoded as an empty
+    one, so it has the end id only. Rows that repeat an id are documents of their own; an
+    empty table gives files without rows. Texts are encoded after they are dealt out in
+    order of id, so each file holds a range of ids.
     """
     ship_python_code()
-    spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    used = docs.select("text").mapInArrow(_count_ids(tokenizer_json), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    # Ids that only the end of a document uses come after all others.
-    ids = list(used.sort_values(["n", "id"], ascending=[False, True])["id"])
-    ids += [END_ID] * (END_ID not in ids)
-    rank_of = np.zeros(max(ids) + 1, np.int64)
-    rank_of[ids] = np.arange(len(ids))
-    spark.createDataFrame(list(enumerate(map(int, ids))), "rank bigint, id bigint").coalesce(1).write.parquet(f"{path}/ranks")
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id().cast("long"))
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, part bigint, start_in_part bigint, n_tokens bigint, control binary, data binary"
-    encoded = ordered.mapInArrow(_encode(tokenizer_json, rank_of), schema)
-    encoded.write.option("compression", "zstd").parquet(f"{path}/ids")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"part bigint, start_in_part bigint, n_ids bigint, doc_ids array<{kind}>, sizes array<bigint>, ranks binary, control binary, data binary"
+    ordered.mapInArrow(_blocks(tokenizer_json, block_ids), schema).write.option("compression", "zstd").parquet(path)
+
+
+def _documents(batches):
+    for batch in batches:
+        for row in batch.to_pylist():
+            ids = np.frombuffer(row["ranks"], "<u4")[unpack(row["control"], row["data"], row["n_ids"])]
+            ends = np.cumsum(row["sizes"])
+            starts = ends - row["sizes"]
+            texts = [ids[a:b].tobytes() for a, b in zip(starts, ends)]
+            doc_ids = batch.column("doc_ids").type.value_type
+            columns = [pa.array(row["doc_ids"], doc_ids), pa.array([row["part"]] * len(texts)), pa.array(starts + row["start_in_part"])]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(row["sizes"]), pa.array(texts, pa.binary())], names=["doc_id", "part", "at", "n_tokens", "ids"])
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -138,18 +181,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``ids`` is a binary column of little-endian unsigned 32-bit integers.
     """
     ship_python_code()
-    ranks = spark.read.parquet(f"{path}/ranks").orderBy("rank").toPandas()["id"].to_numpy("<u4")
-    rows = spark.read.parquet(f"{path}/ids")
+    blocks = spark.read.parquet(path)
     over = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
-    parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
-    parts = parts.select("part", (F.sum("part_tokens").over(over) - F.col("part_tokens")).alias("before"))
-
-    def decode(control: pa.Array, data: pa.Array, n: pa.Array) -> pa.Array:
-        rows = zip(control.to_pylist(), data.to_pylist(), n.to_pylist())
-        return pa.array([ranks[unpack(*row)].tobytes() for row in rows], pa.binary())
-
-    ids = F.arrow_udf(decode, "binary")("control", "data", "n_tokens")
-    return rows.join(parts, "part").select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", ids.alias("ids"))
+    parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
+    parts = parts.select("part", (F.sum("part_ids").over(over) - F.col("part_ids")).alias("before"))
+    kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
+    rows = blocks.mapInArrow(_documents, f"doc_id {kind}, part bigint, at bigint, n_tokens bigint, ids binary")
+    return rows.join(F.broadcast(parts), "part").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids")
 
 
 def tokenizer_file(name: str) -> str:
