@@ -111,42 +111,41 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 def _blocks(tokenizer_json: str, block_ids: int):
-    def block(at: int, part: int, docs: list[pa.Array], sizes: list[np.ndarray], ids: list[np.ndarray]) -> dict:
+    def block(part: int, at: int, docs: list[pa.Array], sizes: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
         flat = np.concatenate(ids)
         counts = np.bincount(flat)
         by_rank = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
-        rank_of = np.zeros(len(counts), np.int64)
+        rank_of = np.zeros(len(counts), np.uint32)
         rank_of[by_rank] = np.arange(len(by_rank))
         control, data = pack(rank_of[flat])
-        row = {"part": part, "start_in_part": at, "n_ids": len(flat), "doc_ids": pa.concat_arrays(docs).to_pylist(), "sizes": np.concatenate(sizes)}
-        return row | {"ranks": by_rank.astype("<u4").tobytes(), "control": control, "data": data}
+        doc_ids = pa.concat_arrays(docs)
+        columns = {"part": pa.array([part]), "start_in_part": pa.array([at]), "n_ids": pa.array([len(flat)])}
+        columns |= {"doc_ids": pa.array([doc_ids.to_pylist()], pa.list_(doc_ids.type)), "sizes": pa.array([np.concatenate(sizes)])}
+        columns |= {"ranks": pa.array([by_rank.astype("<u4").tobytes()]), "control": pa.array([control]), "data": pa.array([data])}
+        return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     def encode(batches):
         encoder, written, part = WordEncoder(tokenizer_json), 0, 0
         docs, sizes, ids = [], [], []
-        batches = iter(batches)
-        while True:
-            batch = next(batches, None)
-            full = sum(map(len, ids)) >= block_ids
-            if docs and (batch is None or full):
-                row = block(written, part, docs, sizes, ids)
-                yield pa.RecordBatch.from_arrays([pa.array([v], pa.list_(docs[0].type)) if k == "doc_ids" else pa.array([v]) for k, v in row.items()], names=list(row))
-                written += row["n_ids"]
-                docs, sizes, ids = [], [], []
-            if batch is None:
-                return
-            for run in word_runs(batch.column(1), lower=False, run_bytes=1 << 21):
+        for batch in batches:
+            for run in word_runs(batch.column(1), lower=False, run_bytes=1 << 20):
                 found, bounds = encoder.encode(run)
                 part = batch.column(2)[0].as_py()
                 docs.append(batch.column(0).slice(run.first_row, len(bounds) - 1))
                 sizes.append(np.diff(bounds) + 1)
-                ids.append(np.insert(found, bounds[1:], END_ID))
+                ids.append(np.insert(found.astype(np.int32), bounds[1:], END_ID))
+                if sum(map(len, ids)) >= block_ids:
+                    yield block(part, written, docs, sizes, ids)
+                    written += sum(map(len, ids))
+                    docs, sizes, ids = [], [], []
+        if docs:
+            yield block(part, written, docs, sizes, ids)
 
     return encode
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_json: str, doc_id: str = "doc_id", text: str = "text", block_ids: int = 1 << 22
+    docs: DataFrame, path: str, tokenizer_json: str, doc_id: str = "doc_id", text: str = "text", block_ids: int = 1 << 21
 ) -> None:
     """Encode every whole text, end each document with id 1, and write the folder ``path``.
 
