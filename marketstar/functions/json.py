@@ -2,8 +2,8 @@
 
 Encoding uses ``to_json(struct(...))``: compact text, members in column order, null
 columns left out. Decoding uses ``from_json`` with all-text fields, so a JSON string
-member comes back as given and any other scalar (number, boolean, object) as its JSON
-text; an absent or JSON-null member is null.
+member comes back as given and any other value as its JSON text, numbers digit for digit
+as written; an absent or JSON-null member is null.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT}
 
 
 def json_object(columns: Sequence[str | Column]) -> Column:
@@ -26,12 +27,14 @@ def is_json_object(value: Column | str) -> Column:
     """True when the whole text is one JSON object (not an array, scalar or JSON null).
 
     Spark's JSON readers stop after the first complete value and ignore what follows,
-    so the text is wrapped as ``[text,0]``: that array has exactly two elements only
-    when the text is a single valid JSON value with nothing after it. A single value
-    is an object when its first character past JSON white space is ``{``.
+    so the text is also read as the first element of an array. Text that closes this
+    array itself can't have both lengths that a single value gives. Single quotes and
+    raw line breaks inside strings are not JSON.
     """
     v = F.col(value) if isinstance(value, str) else value
-    single_value = F.json_array_length(F.concat(F.lit("["), v, F.lit(",0]"))) == 2
+    length = lambda rest: F.json_array_length(F.concat(F.lit("["), v, F.lit(rest)))
+    broken = F.from_json(v, text_schema([CORRUPT]), STRICT)[CORRUPT]
+    single_value = (length(",0]") == 2) & (length(",0,0]") == 3) & broken.isNull()
     return F.coalesce(single_value & v.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
@@ -43,4 +46,13 @@ def text_schema(names: Sequence[str]) -> T.StructType:
 def json_text_members(value: Column | str, names: Sequence[str]) -> Column:
     """Struct of the named members as text; absent or JSON-null members are null."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, text_schema(names))
+    members = F.from_json(v, text_schema(names), STRICT)
+
+    def as_written(name: str) -> Column:
+        # The reader formats numbers anew; the raw text has them as they were sent.
+        read = members[name]
+        raw = F.regexp_extract(v, rf'"\Q{name}\E"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)', 1)
+        same = read.rlike("^-?[0-9]") & (raw.try_cast("double") == read.try_cast("double"))
+        return F.when(same, raw).otherwise(read)
+
+    return F.struct(*[as_written(n).alias(n) for n in names])

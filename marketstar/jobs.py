@@ -170,7 +170,8 @@ def ingest_order_stream(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Drain the order topic of a dataset folder through the ingest entry point."""
     root = work_dir(spark, "order-ingest")
     ingest(spark, dataset_dir, root, every=None, glob=f"{TOPIC_LOG_TABLE}.parquet")
-    return read_accepted(spark, f"{root}/store", STORED_ORDER_FIELDS)
+    schema = ", ".join(f"{f} string" for f in ["outcome", *STORED_ORDER_FIELDS])
+    return read_accepted(spark, f"{root}/store", STORED_ORDER_FIELDS, schema)
 
 
 def order_state(
@@ -195,8 +196,8 @@ def order_state(
     start_state = track_order_state if counts else upsert_order_state
     upsert, quarantine = start_state(records, root, every, compact_every)
     if every is not None:
-        upsert.awaitTermination()
-        quarantine.awaitTermination()
+        # Either query failing ends the job.
+        spark.streams.awaitAnyTermination()
 
 
 # ----------------------------------------------------------------------- CLI

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketstar.functions.timestamps import hours_between, strict_timestamp
-from marketstar.operators.joins import broadcast_if_small
 from marketstar.operators.ranking import ranked_first_rows, top_k_per_group
 from marketstar.operators.shares import percent_of
 from marketstar.plans.result_sql import strict_ts
@@ -27,7 +26,7 @@ def _revenue(col: str = "price") -> F.Column:
 
 
 def _english(categories: DataFrame) -> DataFrame:
-    return broadcast_if_small(categories.select("product_category_name", "product_category_name_english"))
+    return categories.select("product_category_name", "product_category_name_english")
 
 
 # ------------------------------------------------------------------ categories

@@ -16,7 +16,6 @@ from marketstar.plans.result_sql import bad_ts
 from marketstar.schemas import ENTITIES, TOPIC_LOG_TABLE
 from marketstar.session import work_dir
 from marketstar.sources.exports import read_export, read_table
-from marketstar.sources.store import read_table_at
 
 # Order statuses the marketplace uses (compared after lower-casing).
 ORDER_STATUSES = (
@@ -103,7 +102,8 @@ def run_validate_orders_export(spark: SparkSession, dataset_dir: str) -> DataFra
     """Validate the order export, writing clean and quarantined rows; returns each row's problem."""
     target = work_dir(spark, "order-validation")
     split_orders(read_export(spark, dataset_dir, "market_orders"), target)
-    return read_table_at(spark, target).select("order_id", "problem")
+    rows = spark.read.schema("order_id string, problem string").parquet(target)
+    return rows.select("order_id", "problem")
 
 
 # ------------------------------------------------------------------ duplicates

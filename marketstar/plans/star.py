@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.functions.timestamps import strict_timestamp
-from marketstar.operators.joins import broadcast_if_small
 from marketstar.operators.latest import best_per_key
 from marketstar.operators.quality import union_all
 from marketstar.plans.result_sql import strict_ts
@@ -60,7 +59,7 @@ def category_dimension(categories: DataFrame, products: DataFrame) -> DataFrame:
         .where(F.col("product_category_name").isNotNull())
         .distinct()
     )
-    return names.join(broadcast_if_small(categories), "product_category_name", "left").select(
+    return names.join(categories, "product_category_name", "left").select(
         "product_category_name", "product_category_name_english"
     )
 
@@ -78,7 +77,7 @@ WHERE n.product_category_name IS NOT NULL
 def product_category_translate(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Every product with the English name of its category (null when untranslated)."""
     return products.select("product_id", "product_category_name").join(
-        broadcast_if_small(categories), "product_category_name", "left"
+        categories, "product_category_name", "left"
     ).select("product_id", "product_category_name", "product_category_name_english")
 
 
@@ -90,7 +89,7 @@ FROM market_products p LEFT JOIN category_names c USING (product_category_name)
 
 def product_dimension(products: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per product with every figure and the translated category."""
-    return products.join(broadcast_if_small(categories), "product_category_name", "left").select(
+    return products.join(categories, "product_category_name", "left").select(
         "product_id",
         "product_category_name",
         "product_category_name_english",
@@ -240,7 +239,7 @@ def order_fact_enriched(
     return (
         fact.join(customers.select("customer_id", "customer_city", "customer_state"), "customer_id", "left")
         .join(sellers.select("seller_id", "seller_city", "seller_state"), "seller_id", "left")
-        .join(broadcast_if_small(categories), "product_category_name", "left")
+        .join(categories, "product_category_name", "left")
         .join(reviews_dim.select("review_id", "review_score"), "review_id", "left")
         .select(
             *fact.columns,

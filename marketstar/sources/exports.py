@@ -37,14 +37,6 @@ def read_table(spark: SparkSession, dataset_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{dataset_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_exports(
-    spark: SparkSession, dataset_dir: str, entities: Iterable[str] | None = None
-) -> dict[str, DataFrame]:
-    """Lazily open several entity exports of one dataset folder."""
-    names = list(entities) if entities is not None else list(ENTITIES)
-    return {name: read_export(spark, dataset_dir, name) for name in names}
-
-
 def csv_reader(spark: SparkSession, entity: str | Entity, multi_line: bool = False):
     """A CSV reader bound to the entity's schema.
 

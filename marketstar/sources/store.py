@@ -65,5 +65,6 @@ def bucketed_table(
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.mode("overwrite").bucketBy(n, key).sortBy(key).option("path", path).saveAsTable(table)
+    # Dealt out by the key first, each bucket is one file and not one per task.
+    df.repartition(n, key).write.mode("overwrite").bucketBy(n, key).sortBy(key).option("path", path).saveAsTable(table)
     return spark.table(table)

@@ -71,16 +71,25 @@ def change_rows(spark: SparkSession, target: str) -> DataFrame:
 
 
 def compact_changes(
-    spark: SparkSession, target: str, key: Sequence[str], order: Sequence[Column], values: Sequence[str]
+    spark: SparkSession,
+    target: str,
+    key: Sequence[str],
+    order: Sequence[Column],
+    values: Sequence[str],
+    finished: int | None = None,
 ) -> int | None:
     """Write the current rows of a change table as a snapshot; returns the batch it covers.
 
     Rows are reduced per key by ``order`` (greatest wins) over the newest snapshot and
-    the batches up to the latest committed one, which is fixed before reading, so a
-    stream may keep writing meanwhile. Readers then skip the batches the snapshot
-    covers. Nothing is deleted.
+    the batches up to ``finished``. A stream may still be writing the newest batch, so
+    without ``finished`` the snapshot ends before that one. Readers then skip the batches
+    the snapshot covers. Nothing is deleted.
     """
-    upto = spark.read.parquet(target).agg(F.max("batch_id")).first()[0]
+    batches = spark.read.parquet(target).select("batch_id")
+    upto = finished
+    if upto is None:
+        newest = batches.agg(F.max("batch_id")).scalar()
+        upto = batches.where(F.col("batch_id") < newest).agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
     rows = change_rows(spark, target).where(F.col("batch_id") <= upto)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from marketstar.plans.reports import run_approx_distinct_buyers_by_state, run_approx_payment_value_percentiles
-from marketstar.streaming.ingest import run_ingest_batch_metrics
+from marketstar.sources.topics import subscribe_records
+from marketstar.streaming.ingest import BatchMetricsLog, batch_metrics, ingest_orders, run_ingest_batch_metrics
 from tests.support import duck_connection
 
 
@@ -51,3 +52,20 @@ def test_batch_metrics_add_up_to_the_order_records(spark, data_root):
     assert rows and sum(r.records_read for r in rows) == total
     assert all(0 <= r.records_rejected <= r.records_read and r.seconds >= 0 for r in rows)
     assert [r.batch_id for r in rows] == sorted(r.batch_id for r in rows)
+
+
+def test_batch_metrics_keep_more_batches_than_spark_does(spark, data_root, tmp_path):
+    topic = spark.read.parquet(f"{data_root}/odd/order_topic.parquet").where("topic = 'order'")
+    topic.repartition(6).write.parquet(f"{tmp_path}/topic")
+    log = BatchMetricsLog()
+    spark.streams.addListener(log)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        stream = subscribe_records(spark, f"{tmp_path}/topic", ["order"], max_files_per_trigger=1)
+        query = ingest_orders(stream, f"{tmp_path}/store", f"{tmp_path}/checkpoint", every=None)
+        rows = batch_metrics(spark, log, query).collect()
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+        spark.streams.removeListener(log)
+    assert [r.batch_id for r in rows] == list(range(6))
+    assert sum(r.records_read for r in rows) == topic.count()

@@ -216,6 +216,9 @@ def test_json_members_read_as_text(spark):
     df = strings(spark, ['{"order_id": 5, "customer_id": {"x": 1}, "order_status": true}'], "value")
     r = df.select(json_text_members("value", ORDER_FIELDS[:3]).alias("d")).first().d
     assert (r.order_id, r.customer_id, r.order_status) == ("5", '{"x":1}', "true")
+    df = strings(spark, ['{"order_id": 1.50, "customer_id" :1e2,"order_status":12345678901234567890.12}'], "value")
+    r = df.select(json_text_members("value", ORDER_FIELDS[:3]).alias("d")).first().d
+    assert tuple(r) == ("1.50", "1e2", "12345678901234567890.12")
 
 
 # made-up topic records with every kind of bad value
@@ -231,6 +234,10 @@ BAD_VALUES = [
     ('{"id": "a"}', REASON_NO_ID),
     ('{"order_id": null}', REASON_NO_ID),
     ('{"order_id": "a", "extra": 1}', None),
+    ("{'order_id':'a'}", REASON_NOT_OBJECT),
+    ('{"order_id":"a"},0] junk', REASON_NOT_OBJECT),
+    ('{"order_id":"a"},0', REASON_NOT_OBJECT),
+    ('{"order_id": "a\nb"}', REASON_NOT_OBJECT),
     ('{"order_id": 7}', None),
 ]
 

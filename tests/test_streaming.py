@@ -240,7 +240,9 @@ def test_compacted_state_reads_the_same_as_all_changes(spark, scratch):
         upsert_order_state(stream(spark, topic), plain, every=None)
         upsert_order_state(stream(spark, topic), compacted, every=None)
         if n < 2:
-            assert compact_order_state(spark, compacted) == n
+            # The stream has ended, so its newest batch is complete; by default it is left out.
+            assert compact_order_state(spark, compacted) == (n - 1 if n else None)
+            assert compact_order_state(spark, compacted, finished=n) == n
     assert os.path.isdir(f"{compacted}/state/{SNAPSHOTS}/upto=1")
     auto = f"{scratch}/auto"
     track_order_state(stream(spark, topic, per_trigger=1), auto, every=None, compact_every=2)
