@@ -21,6 +21,9 @@ TREE_TYPE = "struct<chars: array<int>, tokens: array<int>>"
 EDIT_TYPE = "array<struct<at: int, remove: int, insert: string>>"
 SAFE_CUT = re.compile(r"\S(?=[ \n])")
 SAFE_SPLIT = re.compile(r"(?<=\S)(?=[ \n])")
+# Most tokenizers also begin a new token where marks follow letters.
+MARKS = ".,!?*$%&#|"
+PART_SPLIT = re.compile(r"(?<=\S)(?=[ \n])|(?<=[^\W\d_])(?=[.,!?*$%&#|])")
 
 
 def cut_leaves(text: str, size: int) -> list[str]:
@@ -71,13 +74,15 @@ class Counter:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.split = (PART_SPLIT if all(len(pieces("a" + mark)) == 2 for mark in MARKS) else SAFE_SPLIT).split
         self.known: dict[str, int] = {}
         self.most_known = most_known
 
     def count(self, texts: list[str]) -> list[int]:
         if len(self.known) > self.most_known:
             self.known.clear()
-        pieces = [SAFE_SPLIT.split(t) for t in texts]
+        pieces = [self.split(t) for t in texts]
         new = list({p for row in pieces for p in row if p not in self.known})
         self.known.update(zip(new, (len(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
         return [sum(map(self.known.__getitem__, row)) for row in pieces]
