@@ -32,7 +32,8 @@ RULES = {
     "capitals": "2 * n_upper > n_letters",
 }
 BASE_RULES = ["few_words", "repeated_phrases"]
-POLICIES = {"v1": BASE_RULES, "v2": list(RULES)}
+# Repeated lines alone also occur in documents that readers rated as good, so v2 only records them.
+POLICIES = {"v1": BASE_RULES, "v2": [r for r in RULES if r != "repeated_lines"]}
 
 
 def _measure(texts: pa.Array) -> pa.Array:
