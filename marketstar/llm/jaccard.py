@@ -92,20 +92,36 @@ def _may_match(a: str, b: str, percent: int):
     return (100 * F.least(na, nb) >= percent * F.greatest(na, nb)) & ((100 + percent) * shared >= percent * (na + nb))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Of candidate pairs (a, b) of ids, those whose whole shingle sets are similar enough."""
-    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+def _with_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the rows of both ids, as structs ``x`` and ``y``."""
+    side = lambda end, name: rows.select(F.col("id").alias(end), F.struct(*[c for c in rows.columns if c != "id"]).alias(name))
+    return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
+
+
+def _of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     ids = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "pair-ids")
+    return rows.join(broadcast_if_fits(ids, 32), "id", "left_semi")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int, percent: int) -> DataFrame:
+    """Of candidate pairs (a, b) of ids, those whose whole shingle sets are similar enough.
+
+    Prefixes are compared first. Of the set whose prefix ends earlier in the common order,
+    only shingles behind that prefix can be shared besides those that both prefixes hold, so
+    most candidates fall before a whole set is moved.
+    """
+    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    prefixes = _of_pairs(profiles.select("id", "n", "prefix"), pairs).dropDuplicates(["id"])
+    behind = F.greatest(F.col("x.n") - F.size("x.prefix"), F.col("y.n") - F.size("y.prefix"))
+    most = F.size(F.array_intersect("x.prefix", "y.prefix")) + behind
+    near = _with_both(pairs, prefixes).where((100 + percent) * most >= percent * (F.col("x.n") + F.col("y.n")))
+    near = stored(near.select("a", "b"), "near-pairs")
+
     sets = F.arrow_udf(_sets(size), "array<bigint>").asNondeterministic()
-    wanted = docs.join(broadcast_if_fits(ids, 32), "id", "left_semi")
-    found = stored(wanted.select("id", sets("text").alias("s")).dropDuplicates(["id"]), "sets")
-    both = pairs.join(found.select(F.col("id").alias("a"), F.col("s").alias("sa")), "a").join(
-        found.select(F.col("id").alias("b"), F.col("s").alias("sb")), "b"
-    )
-    shared = F.size(F.array_intersect("sa", "sb"))
-    return both.select("a", "b", F.size("sa").alias("na"), F.size("sb").alias("nb"), shared.alias("shared")).where(
-        f"100 * shared >= {percent} * (na + nb - shared)"
-    )
+    found = _of_pairs(docs, near).select("id", sets("text").alias("s")).dropDuplicates(["id"])
+    shared = F.size(F.array_intersect("x.s", "y.s"))
+    both = _with_both(near, found).select("a", "b", (F.size("x.s") + F.size("y.s")).alias("sizes"), shared.alias("shared"))
+    return both.where(f"100 * shared >= {percent} * (sizes - shared)").select("a", "b")
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -145,7 +161,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     candidates = met.select(F.col("x.id").alias("a"), F.col("h.id").alias("b")).union(
         followers.select("id", "leader")
     )
-    links = stored(_verified(candidates, docs, size, percent).select("a", "b"), "links")
+    links = stored(_verified(candidates, docs, profiles, size, percent), "links")
     parts = connected_components(links)
 
     # Second join: members that share a prefix shingle across components.
@@ -159,8 +175,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     smaller = open_lists.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
     across = smaller.alias("x").join(open_lists.alias("y"), ["shingle", "band"])
     across = across.where((F.col("x.part") != F.col("y.part")) & (F.col("x.n") <= F.col("y.n")) & _may_match("x", "y", percent))
-    more = _verified(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), docs, size, percent)
-    joined = connected_components(stored(parts.select("id", "component_id").union(more.select("a", "b")), "links"))
+    more = _verified(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), docs, profiles, size, percent)
+    joined = connected_components(stored(parts.select("id", "component_id").union(more), "links"))
 
     groups = texts.join(joined.withColumnRenamed("id", "text_id"), "text_id", "left")
     groups = groups.select("n", "content", F.coalesce("component_id", "text_id").alias("component_id"))
