@@ -13,7 +13,7 @@ import uuid
 
 import pytest
 
-from marketstar.schemas import ORDER_FIELDS, TOPIC_RECORD
+from marketstar.schemas import ORDER_FIELDS, ORDERS, TOPIC_RECORD
 from marketstar.sources.topics import read_published, subscribe_records
 from marketstar.streaming.ingest import (
     STORED_ORDER_FIELDS,
@@ -27,9 +27,12 @@ from marketstar.streaming.live import count_orders_per_hour, count_payment_types
 from marketstar.streaming.publish import publish_landed_orders
 from marketstar.streaming.runner import latest_batch, latest_rows
 from marketstar.streaming.state import (
+    compact_order_state,
     current_order_state,
     current_status_counts,
+    merged_order_state,
     track_order_state,
+    upsert_order_export,
     upsert_order_state,
 )
 
@@ -253,3 +256,26 @@ def test_compacted_state_reads_the_same_as_all_changes(spark, scratch):
     expected = rows_of(current_order_state(spark, plain), ORDER_FIELDS)
     assert rows_of(current_order_state(spark, compacted), ORDER_FIELDS) == expected
     assert [r[2] for r in expected] == ["delivered", "created", "SHIPPED"]
+
+
+def test_upserted_export_stays_until_a_fuller_message_arrives(spark, scratch):
+    topic, root = f"{scratch}/topic", f"{scratch}/state"
+    export = lambda *rows: spark.createDataFrame([(i, "c", status, "t", None, None, None, None) for i, status in rows], ORDERS)
+    now = lambda: dict(rows_of(merged_order_state(spark, root), ["order_id", "order_status"]))
+    stored = lambda: spark.read.parquet(f"{root}/exports").count()
+    land(spark, topic, FILES[0])
+    upsert_order_state(stream(spark, topic), root, every=None)
+
+    first = export(("o1", "shipped"), ("o2", "SHIPPED"), ("o4", "created"))
+    upsert_order_export(spark, root, first)
+    assert now() == {"o1": "approved", "o2": "SHIPPED", "o4": "created"}
+    assert stored() == 2
+    upsert_order_export(spark, root, first)
+    assert stored() == 2
+    upsert_order_export(spark, root, export(("o4", "approved")))
+    assert now() == {"o1": "approved", "o2": "SHIPPED", "o4": "approved"}
+
+    compact_order_state(spark, root, finished=0)
+    land(spark, topic, [("order", 1, 9, T0, "o2", order_value("o2", "delivered", approved="2025-01-01 11:00:00"))])
+    upsert_order_state(stream(spark, topic), root, every=None)
+    assert now() == {"o1": "approved", "o2": "delivered", "o4": "approved"}
