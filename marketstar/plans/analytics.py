@@ -14,7 +14,7 @@ from marketstar.functions.timestamps import hours_between, strict_timestamp
 from marketstar.operators.ranking import ranked_first_rows, top_k_per_group
 from marketstar.operators.shares import percent_of
 from marketstar.plans.result_sql import strict_ts
-from marketstar.plans.star import ORDER_FACT_SQL, fact_from
+from marketstar.plans.star import ORDER_FACT_SQL, fact_from, ordered_items_from
 from marketstar.sources.exports import read_export
 
 REVENUE = "decimal(22,2)"
@@ -93,24 +93,23 @@ def category_monthly_revenue_rollup(fact: DataFrame, categories: DataFrame) -> D
     """Revenue by (month, English category), month subtotals and a grand total.
 
     ``level`` tells the rows apart, since a null English name is a group of its own at
-    the finest level and also marks a subtotal.
+    the finest level and also marks a subtotal. Items are summed per month and stored
+    category first, so only those sums are joined and added up further. The grand total
+    is there even when nothing was sold.
     """
-    rows = (
+    sums = (
         fact.where(F.col("product_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
-        .select(
-            F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month"),
-            "product_category_name",
-            "price",
-        )
+        .groupBy(F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month"), "product_category_name")
+        .agg(F.count(F.lit(1)).alias("items"), _revenue().alias("revenue"))
         .join(_english(categories), "product_category_name", "left")
     )
-    rolled = rows.rollup("month", "product_category_name_english").agg(
-        F.count(F.lit(1)).alias("items"), _revenue().alias("revenue"), F.grouping_id().alias("_g")
-    )
-    level = F.when(F.col("_g") == 0, "month_category").when(F.col("_g") == 1, "month").otherwise("all")
-    return rolled.select(
-        level.alias("level"), "month", "product_category_name_english", "items", "revenue"
-    )
+    added = [F.coalesce(F.sum("items"), F.lit(0)).alias("items"), _revenue("revenue").alias("revenue")]
+    name = "product_category_name_english"
+    by_category = sums.groupBy("month", name).agg(*added).withColumn("level", F.lit("month_category"))
+    by_month = sums.groupBy("month").agg(*added).withColumn("level", F.lit("month"))
+    total = sums.agg(*added).withColumn("level", F.lit("all"))
+    every = by_category.unionByName(by_month, allowMissingColumns=True).unionByName(total, allowMissingColumns=True)
+    return every.select("level", "month", name, "items", "revenue")
 
 
 CATEGORY_MONTHLY_REVENUE_ROLLUP_SQL = f"""
@@ -156,7 +155,7 @@ FROM s QUALIFY rank <= 10
 
 
 def run_seller_revenue_ranking(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return seller_revenue_ranking(fact_from(spark, dataset_dir))
+    return seller_revenue_ranking(ordered_items_from(spark, dataset_dir))
 
 
 def seller_customer_state_flows(fact: DataFrame, sellers: DataFrame, customers: DataFrame) -> DataFrame:
@@ -186,7 +185,7 @@ WHERE f.seller_id IS NOT NULL GROUP BY 1, 2
 
 def run_seller_customer_state_flows(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return seller_customer_state_flows(
-        fact_from(spark, dataset_dir),
+        ordered_items_from(spark, dataset_dir),
         read_export(spark, dataset_dir, "market_sellers"),
         read_export(spark, dataset_dir, "market_customers"),
     )
@@ -227,7 +226,7 @@ SELECT day, revenue, CAST(sum(revenue) OVER (ORDER BY day) AS DECIMAL(32,2)) AS
 
 
 def run_daily_revenue_running_total(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return daily_revenue_running_total(fact_from(spark, dataset_dir))
+    return daily_revenue_running_total(ordered_items_from(spark, dataset_dir))
 
 
 def monthly_orders(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -252,7 +251,7 @@ FROM o LEFT JOIN market_customers c ON c.customer_id = o.customer_id GROUP BY 1
 
 
 def run_monthly_orders(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return monthly_orders(fact_from(spark, dataset_dir), read_export(spark, dataset_dir, "market_customers"))
+    return monthly_orders(ordered_items_from(spark, dataset_dir), read_export(spark, dataset_dir, "market_customers"))
 
 
 def customer_order_history(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -281,7 +280,7 @@ WHERE c.customer_unique_id IS NOT NULL GROUP BY 1
 
 def run_customer_order_history(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return customer_order_history(
-        fact_from(spark, dataset_dir), read_export(spark, dataset_dir, "market_customers")
+        ordered_items_from(spark, dataset_dir), read_export(spark, dataset_dir, "market_customers")
     )
 
 
@@ -396,7 +395,7 @@ FROM s GROUP BY items
 
 
 def run_basket_size_distribution(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return basket_size_distribution(fact_from(spark, dataset_dir))
+    return basket_size_distribution(ordered_items_from(spark, dataset_dir))
 
 
 def seller_repeat_buyers(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketstar.functions.timestamps import strict_timestamp
 from marketstar.operators.latest import best_per_key
+from marketstar.operators.lookup import look_up
 from marketstar.operators.quality import union_all
 from marketstar.plans.result_sql import strict_ts
 from marketstar.schemas import ORDER_DATE_FIELDS
@@ -169,12 +170,11 @@ def latest_review_per_order(reviews: DataFrame) -> DataFrame:
     )
 
 
-def order_fact(orders: DataFrame, items: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The item-grain order fact with direct keys to every dimension.
+def ordered_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Every order with its items: the order fact without reviews and categories.
 
     Repeated item rows count once; items of unknown orders are left out; an order
-    without items keeps one row with null item fields. The order side, the items and
-    the reduced reviews all join on order_id, so they share one hash partitioning.
+    without items keeps one row with null item fields.
     """
     order_side = orders.select(
         "order_id",
@@ -182,15 +182,22 @@ def order_fact(orders: DataFrame, items: DataFrame, products: DataFrame, reviews
         "order_status",
         *[strict_timestamp(c).alias(c) for c in ORDER_DATE_FIELDS],
     )
-    # Distinct over every item column: exact repeats count once.
+    # Distinct over every item column: exact repeats count once, and are combined before
+    # the shuffle however many one order has.
     item_side = items.distinct().select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
     )
-    fact = (
-        order_side.join(item_side, "order_id", "left")
-        .join(latest_review_per_order(reviews), "order_id", "left")
-        .join(products.select("product_id", "product_category_name"), "product_id", "left")
-    )
+    return order_side.join(item_side, "order_id", "left")
+
+
+def order_fact(orders: DataFrame, items: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The item-grain order fact with direct keys to every dimension.
+
+    The order side, the items and the reduced reviews all join on order_id, so they
+    share one hash partitioning.
+    """
+    reviewed = ordered_items(orders, items).join(latest_review_per_order(reviews), "order_id", "left")
+    fact = look_up(reviewed, products.select("product_id", "product_category_name"), "product_id", spread="order_id")
     return fact.select(
         "order_id",
         "order_item_id",
@@ -233,23 +240,21 @@ def order_fact_enriched(
 ) -> DataFrame:
     """The fact with customer, seller, category and review attributes, one hop each.
 
-    Every lookup key is unique in its table, so no fact row repeats. A hot seller or
-    the null key of item-less orders makes a skewed join partition; AQE splits it.
+    Every lookup key is unique in its table, so no fact row repeats. Rows without a
+    seller, category or review are spread by their order; AQE splits a hot seller.
     """
-    return (
-        fact.join(customers.select("customer_id", "customer_city", "customer_state"), "customer_id", "left")
-        .join(sellers.select("seller_id", "seller_city", "seller_state"), "seller_id", "left")
-        .join(categories, "product_category_name", "left")
-        .join(reviews_dim.select("review_id", "review_score"), "review_id", "left")
-        .select(
-            *fact.columns,
-            "customer_city",
-            "customer_state",
-            "seller_city",
-            "seller_state",
-            "product_category_name_english",
-            "review_score",
-        )
+    rows = fact.join(customers.select("customer_id", "customer_city", "customer_state"), "customer_id", "left")
+    rows = look_up(rows, sellers.select("seller_id", "seller_city", "seller_state"), "seller_id", spread="order_id")
+    rows = look_up(rows, categories, "product_category_name", spread="order_id")
+    rows = look_up(rows, reviews_dim.select("review_id", "review_score"), "review_id", spread="order_id")
+    return rows.select(
+        *fact.columns,
+        "customer_city",
+        "customer_state",
+        "seller_city",
+        "seller_state",
+        "product_category_name_english",
+        "review_score",
     )
 
 
@@ -285,6 +290,11 @@ def fact_from(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return order_fact(*_fact_inputs(spark, dataset_dir))
 
 
+def ordered_items_from(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Orders with their items, for reports that need neither categories nor reviews."""
+    return ordered_items(*(read_export(spark, dataset_dir, name) for name in ("market_orders", "market_order_items")))
+
+
 def written_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Write ``df`` as warehouse table ``name`` under ``root`` (a fresh folder when not
     given), replacing earlier contents, and return the table as written."""

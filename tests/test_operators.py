@@ -16,6 +16,7 @@ from marketstar.functions.json import is_json_object, json_object, json_text_mem
 from marketstar.functions.text import has_visible_text, pad_zip_prefix, strip_unicode_space
 from marketstar.functions.timestamps import days_between, hours_between, strict_timestamp
 from marketstar.operators.latest import best_per_key
+from marketstar.operators.lookup import look_up
 from marketstar.operators.messages import REASON_NO_ID, REASON_NO_VALUE, REASON_NOT_OBJECT, classify
 from marketstar.operators.quality import duplicate_counts, orphan_counts
 from marketstar.operators.ranking import paginate, top_k_per_group
@@ -371,3 +372,27 @@ def test_late_message_report_on_made_up_records(spark):
     ]
     out = late_message_report(spark.createDataFrame(rows, TOPIC_RECORD)).collect()
     assert [(r.order_id, r.offset, r.members, r.hours_late) for r in out] == [("o1", 2, 3, 1.5)]
+
+
+def test_lookup_spreads_rows_without_a_key(spark):
+    rows = spark.range(2000).selectExpr("if(id < 1990, null, 'k' || id) AS k", "'o' || id AS order_id")
+    # One entry is named like an order: rows without a key must not find it.
+    table = spark.createDataFrame([("k1995", 5), ("o7", 7)], "k string, v int").hint("merge")
+    out = look_up(rows, table, "k", spread="order_id")
+    assert out.columns == ["k", "order_id", "v"]
+    assert [(r.k, r.v) for r in out.where("v IS NOT NULL").collect()] == [("k1995", 5)]
+    assert out.count() == 2000
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        per_task = [r["count"] for r in look_up(rows, table, "k", spread="order_id").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(per_task) < 1000
+
+
+def test_monthly_revenue_has_its_total_without_any_sale(spark):
+    from marketstar.plans.analytics import category_monthly_revenue_rollup
+
+    fact = spark.createDataFrame([], "product_id string, product_category_name string, price decimal(12,2), order_purchase_timestamp timestamp")
+    names = spark.createDataFrame([], "product_category_name string, product_category_name_english string")
+    assert [tuple(r) for r in category_monthly_revenue_rollup(fact, names).collect()] == [("all", None, None, 0, Decimal("0.00"))]
