@@ -67,6 +67,8 @@ def _scattered(index: Column, n: Column, key: Column) -> Column:
 def _explode_range(df: DataFrame, count: str, name: str) -> DataFrame:
     # Two steps, so that no array grows with the data beyond the number of chunks.
     chunks = df.where(F.col(count) > 0).withColumn("chunk", F.explode(F.expr(f"sequence(0L, ({count} - 1) div {SLOTS_PER_CHUNK})")))
+    # Few rows by now, but many to come: they are dealt out before each chunk is written out.
+    chunks = chunks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "chunk")
     last = F.expr(f"least((chunk + 1) * {SLOTS_PER_CHUNK}, {count}) - 1")
     return chunks.withColumn(name, F.explode(F.sequence(F.col("chunk") * SLOTS_PER_CHUNK, last))).drop("chunk")
 
@@ -130,7 +132,8 @@ def mix_sources(
         (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("length")) - at).alias("words"),
     )
     taken = F.least("words", F.col("limit") - F.col("in_block"))
-    mix = slots.join(pieces, ["source_no", "block"]).withColumn("taken", taken).where("taken > 0")
+    # Spark takes the slots for as small as the table of sources they come from, and would broadcast them.
+    mix = slots.hint("merge").join(pieces, ["source_no", "block"]).withColumn("taken", taken).where("taken > 0")
     return sources, mix.select("shard", "source_no", "slot", "doc_id", "start", "skip", "taken")
 
 
