@@ -5,9 +5,9 @@ Each entry point is a function taking a session and paths, and a command of
 
 * ``reports DATASET``: customer share per city and payment-type counts, each printed
   (first 20 rows in report order, cells never cut);
-* ``publish DATASET ROOT [--every SECONDS]``: replace the order snapshot with the
-  export and publish every order on topic ``order``; with ``--every``, again after
-  each interval until stopped;
+* ``publish DATASET ROOT [--every SECONDS] [--kafka SERVERS]``: replace the order
+  snapshot with the export and publish every order on topic ``order``, under ROOT or on
+  a Kafka cluster; with ``--every``, again after each interval until stopped;
 * ``publish-landing LANDING ROOT [--every INTERVAL]``: keep topic ``order`` fed from
   new files of a landing folder (each file once);
 * ``ingest TOPICS ROOT [--every INTERVAL]``: store order id, customer id and status of
@@ -213,6 +213,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     c.add_argument("dataset")
     c.add_argument("root")
     c.add_argument("--every", type=float, default=None, help="seconds between runs; repeat until stopped")
+    c.add_argument("--kafka", default=None, help="Kafka bootstrap servers")
     c = commands.add_parser("publish-landing", help="publish new files of a landing folder")
     c.add_argument("landing")
     c.add_argument("root")
@@ -242,7 +243,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "reports":
         reports(spark, args.dataset, rows=args.rows)
     elif args.command == "publish":
-        publisher(spark, args.dataset, args.root, args.every, runs=None if args.every else 1)
+        target = ("kafka", {"kafka.bootstrap.servers": args.kafka}) if args.kafka else ("parquet", None)
+        publisher(spark, args.dataset, args.root, args.every, None if args.every else 1, *target)
     elif args.command == "publish-landing":
         landing_publisher(spark, args.landing, args.root, args.every)
     elif args.command == "ingest":

@@ -8,6 +8,8 @@
 * ``customer_share_by_city_sql`` is the customer share report as SQL text over a
   temporary view, for teams that keep their reports in SQL. It aggregates once and
   divides by the sum of the group counts, the same plan as the DataFrame report.
+* ``refund_worklist`` and ``late_delivery_scores`` are reports as SQL text: the first over
+  the named exports and the named function, the second over the saved star tables.
 """
 
 from __future__ import annotations
@@ -15,7 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketstar.plans.messages import PUBLISH_ORDER_MESSAGES_SQL
+from marketstar.plans.star import CATEGORY_DIMENSION_SQL, ORDER_FACT_SQL, REVIEW_DIMENSION_SQL, star_tables
 from marketstar.schemas import ORDER_FIELDS
+from marketstar.session import work_dir
+from marketstar.sources.exports import read_export
+from marketstar.sources.store import save_named_table
 
 ORDER_JSON_FUNCTION = "order_json"
 
@@ -57,3 +64,77 @@ def customer_share_by_city_sql(customers: DataFrame, view: str = "customers") ->
         ORDER BY perc DESC, customer_city ASC NULLS FIRST
         """
     )
+
+
+def name_exports(spark: SparkSession, dataset_dir: str, *names: str) -> None:
+    """Make exports readable from SQL text, as temporary views under their own names."""
+    for name in names:
+        read_export(spark, dataset_dir, name).createOrReplaceTempView(name)
+
+
+_PAID = """
+SELECT order_id, CAST(sum(payment_value) AS DECIMAL(22,2)) AS paid_total
+FROM (SELECT DISTINCT * FROM market_payments) AS p GROUP BY order_id HAVING sum(payment_value) > 0
+"""
+
+
+def refund_worklist(spark: SparkSession) -> DataFrame:
+    """Canceled or unavailable orders that were paid, each with its JSON document.
+
+    Reads the views ``market_orders`` and ``market_payments``; repeated payment rows count once.
+    """
+    encode = register_order_json_function(spark)
+    document = ", ".join(f"o.{f}" for f in ORDER_FIELDS)
+    return spark.sql(
+        f"""
+        SELECT o.order_id, paid.paid_total, {encode}({document}) AS document
+        FROM market_orders AS o JOIN ({_PAID}) AS paid ON paid.order_id = o.order_id
+        WHERE lower(o.order_status) IN ('canceled', 'unavailable')
+        """
+    )
+
+
+REFUND_WORKLIST_SQL = f"""
+SELECT o.order_id, paid_total, m.value AS document
+FROM market_orders o JOIN ({_PAID}) paid ON paid.order_id = o.order_id JOIN ({PUBLISH_ORDER_MESSAGES_SQL}) m ON m.key = o.order_id
+WHERE o.order_status ILIKE 'canceled' OR o.order_status ILIKE 'unavailable'
+"""
+
+
+def run_refund_worklist(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    name_exports(spark, dataset_dir, "market_orders", "market_payments")
+    return refund_worklist(spark)
+
+
+# Each order counts once per category and lateness, however many of its items fall there.
+LATE_DELIVERY_SCORES = """
+SELECT o.product_category_name_english, o.late, count(*) AS orders,
+       count(r.review_score) AS reviewed_orders, avg(r.review_score) AS avg_score
+FROM (
+  SELECT DISTINCT c.product_category_name_english, f.order_id, f.review_id,
+         f.order_delivered_customer_date > f.order_estimated_delivery_date AS late
+  FROM order_fact AS f LEFT JOIN category_dim AS c ON c.product_category_name = f.product_category_name
+  WHERE f.product_id IS NOT NULL AND f.order_delivered_customer_date IS NOT NULL
+    AND f.order_estimated_delivery_date IS NOT NULL) AS o
+LEFT JOIN review_dim AS r ON r.review_id = o.review_id
+GROUP BY o.product_category_name_english, o.late
+"""
+
+STAR_SQL_REPORT_SQL = f"""
+WITH order_fact AS ({ORDER_FACT_SQL}), category_dim AS ({CATEGORY_DIMENSION_SQL}), review_dim AS ({REVIEW_DIMENSION_SQL})
+{LATE_DELIVERY_SCORES}
+"""
+
+
+def run_star_sql_report(
+    spark: SparkSession, dataset_dir: str, root: str | None = None, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
+    """Save the star as named tables, then ask them what late delivery costs in review score.
+
+    The tables replace those of an earlier run. With ``fmt='jdbc'`` and its options they go
+    to a relational database, and the same SQL text reads them from there.
+    """
+    target = root or work_dir(spark, "star-tables")
+    for name, table in star_tables(spark, dataset_dir).items():
+        save_named_table(table, name, target, fmt, options)
+    return spark.sql(LATE_DELIVERY_SCORES)

@@ -370,9 +370,14 @@ def star_tables(spark: SparkSession, dataset_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def write_star(tables: dict[str, DataFrame], root: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write each star table under ``root``, replacing earlier contents. Returns paths."""
-    return {name: write_warehouse_table(df, root, name, fmt) for name, df in tables.items()}
+def write_star(
+    tables: dict[str, DataFrame], root: str, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> dict[str, str]:
+    """Write each star table under ``root``, replacing earlier contents. Returns paths.
+
+    ``options`` go to the writer of every table, such as the ``url`` of ``fmt='jdbc'``.
+    """
+    return {name: write_warehouse_table(df, root, name, fmt, options) for name, df in tables.items()}
 
 
 def written_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

@@ -53,6 +53,23 @@ def write_warehouse_table(
     return path
 
 
+def save_named_table(
+    df: DataFrame, name: str, root: str, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> None:
+    """Save a table so that SQL text can read it by ``name``, replacing an earlier one.
+
+    It becomes a catalog table with its files under ``root``. With ``fmt='jdbc'`` it is
+    written to the database that ``options`` name and read from there through a view.
+    """
+    if fmt == "jdbc":
+        write_warehouse_table(df, root, name, fmt, options)
+        database = df.sparkSession.read.format("jdbc").options(**(options or {})).option("dbtable", name)
+        database.load().createOrReplaceTempView(name)
+        return
+    writer = df.write.format(fmt).options(**(options or {})).mode("overwrite")
+    writer.option("path", f"{root.rstrip('/')}/{name}").saveAsTable(name)
+
+
 def bucketed_table(
     df: DataFrame, key: str, path: str, table: str, buckets: int | None = None
 ) -> DataFrame:
