@@ -8,7 +8,8 @@ is read again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,35 +37,61 @@ BASE_RULES = ["few_words", "repeated_phrases"]
 POLICIES = {"v1": BASE_RULES, "v2": [r for r in RULES if r != "repeated_lines"]}
 
 
-def _measure(texts: pa.Array) -> pa.Array:
-    out = np.zeros((len(MEASURES), len(texts)), np.int64)
+def letter_ranges() -> tuple[np.ndarray, np.ndarray]:
+    """First code points of ranges of one kind, and the kinds: 0 no letter, 1 letter, 2 capital."""
+    kinds = np.array([c.isalpha() + (c.isalpha() and c.isupper()) for c in map(chr, range(sys.maxunicode + 1))], np.int8)
+    edges = np.flatnonzero(np.diff(kinds, prepend=-1))
+    return edges, kinds[edges]
+
+
+def code_points(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Code points of the UTF-8 sequences of two to four bytes that begin at the places ``at``."""
+    data = np.append(data, np.zeros(3, np.uint8))
+    lead, a, b, c = (data[at + i].astype(np.int64) for i in range(4))
+    two = (lead & 0x1F) << 6 | a & 0x3F
+    three = (lead & 0x0F) << 12 | (a & 0x3F) << 6 | b & 0x3F
+    four = (lead & 0x07) << 18 | (a & 0x3F) << 12 | (b & 0x3F) << 6 | c & 0x3F
+    return np.where(lead < 0xE0, two, np.where(lead < 0xF0, three, four))
+
+
+def _measure(edges: np.ndarray, kinds: np.ndarray) -> Callable[[pa.Array], pa.Array]:
     flag = np.zeros((4, 256), np.int64)
     flag[0, [b for b in range(256) if not 0x80 <= b < 0xC0]] = 1  # bytes that begin a code point
     flag[0, [0x20, *range(0x09, 0x0E)]] = 0
     flag[1, list(SYMBOLS)] = 1
     flag[2, 65:91] = 1
     flag[3, 65:91] = flag[3, 97:123] = 1
-    for run in word_runs(texts, lower=False):
-        rows = slice(run.first_row, run.first_row + len(run.rows) - 1)
-        out[0, rows] = np.diff(run.rows)
-        for target, marks in zip((1, 2, 6, 7), flag):
-            sums = np.zeros(len(run.data) + 1, np.int64)
-            np.cumsum(marks[run.data], out=sums[1:])
-            out[target, rows] = np.diff(sums[run.bounds])
-        for i in range(len(run.rows) - 1):
-            row = run.first_row + i
-            text = run.data[run.bounds[i] : run.bounds[i + 1]].tobytes()
-            lines = [x for x in text.split(b"\n") if x.strip(b" \t\n\v\f\r")]
-            out[3, row], out[4, row] = len(lines), len(lines) - len(set(lines))
-            words = run.hashes[run.rows[i] : run.rows[i + 1]]
-            if len(words) > 5:
-                windows = shingles(words, 5)
-                _, which, times = np.unique(windows, return_inverse=True, return_counts=True)
-                again, covered = times[which] > 1, np.zeros(len(words), bool)
-                for k in range(5):
-                    covered[k : k + len(windows)] |= again
-                out[5, row] = covered.sum()
-    return pa.StructArray.from_arrays([pa.array(x) for x in out], names=MEASURES)
+
+    def measure(texts: pa.Array) -> pa.Array:
+        out = np.zeros((len(MEASURES), len(texts)), np.int64)
+        for run in word_runs(texts, lower=False):
+            rows = slice(run.first_row, run.first_row + len(run.rows) - 1)
+            out[0, rows] = np.diff(run.rows)
+            wide = np.flatnonzero(run.data >= 0xC0)
+            kind = kinds[np.searchsorted(edges, code_points(run.data, wide), "right") - 1]
+            for target, marks in zip((1, 2, 6, 7), flag):
+                marked = marks[run.data]
+                if target in (6, 7):
+                    marked[wide] = kind == 2 if target == 6 else kind > 0
+                sums = np.zeros(len(run.data) + 1, np.int64)
+                np.cumsum(marked, out=sums[1:])
+                out[target, rows] = np.diff(sums[run.bounds])
+            for i in range(len(run.rows) - 1):
+                row = run.first_row + i
+                text = run.data[run.bounds[i] : run.bounds[i + 1]].tobytes()
+                lines = [x for x in text.split(b"\n") if x.strip(b" \t\n\v\f\r")]
+                out[3, row], out[4, row] = len(lines), len(lines) - len(set(lines))
+                words = run.hashes[run.rows[i] : run.rows[i + 1]]
+                if len(words) > 5:
+                    windows = shingles(words, 5)
+                    _, which, times = np.unique(windows, return_inverse=True, return_counts=True)
+                    again, covered = times[which] > 1, np.zeros(len(words), bool)
+                    for k in range(5):
+                        covered[k : k + len(windows)] |= again
+                    out[5, row] = covered.sum()
+        return pa.StructArray.from_arrays([pa.array(x) for x in out], names=MEASURES)
+
+    return measure
 
 
 def measurements(text: Column | str) -> Column:
@@ -72,7 +99,7 @@ def measurements(text: Column | str) -> Column:
     ship_python_code()
     schema = ", ".join(f"{m} bigint" for m in MEASURES)
     # Not deterministic for the planner, so that a filter on a measure does not run it twice.
-    return F.arrow_udf(_measure, f"struct<{schema}>").asNondeterministic()(text)
+    return F.arrow_udf(_measure(*letter_ranges()), f"struct<{schema}>").asNondeterministic()(text)
 
 
 def rule_mask(rules: Sequence[str]) -> int:

@@ -110,6 +110,16 @@ def test_quality_rules(spark):
     assert lost["capitals"] == 1 and lost["few_words"] >= 3
 
 
+def test_capitals_are_judged_among_the_letters_of_any_script(spark):
+    texts = ["Всемирная организация здравоохранения WHO сообщает о новых случаях болезни в этой стране", "منظمة الصحة العالمية WHO تعلن عن حالات جديدة من هذا المرض في البلاد"]
+    texts += ["ВСЕ СЛОВА ЭТОГО ТЕКСТА НАПИСАНЫ БОЛЬШИМИ БУКВАМИ А НЕ МАЛЕНЬКИМИ", "𐐀𐐨 ǅ Éé — 世界 12"]
+    rows = rule_ledger(spark.createDataFrame(list(enumerate(texts)), "n int, text string")).withColumn("kept", passes("v2")).orderBy("n").collect()
+    assert [r.kept for r in rows] == [True, True, False, False]
+    for text, row in zip(texts, rows):
+        letters = [c for c in text if c.isalpha()]
+        assert (row.ledger.n_letters, row.ledger.n_upper) == (len(letters), sum(c.isupper() for c in letters))
+
+
 def test_url_rules_prefer_the_longest(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en", "allow"), (None, "/", "block")], "host string, path string, verdict string")
     urls = {"http://A.net/english?x": "a.net/en", "http://x.a.net/e": "net/", "http://b.net": None, "http://xnet/": None, "no scheme": None, None: None}
