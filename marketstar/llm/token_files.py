@@ -13,6 +13,7 @@ one pass and read without anything else.
 from __future__ import annotations
 
 import itertools
+import json
 import os
 import re
 import string
@@ -35,7 +36,8 @@ class WordEncoder:
     """Encodes words that a tokenizer treats independently, each distinct word once per task.
 
     Where the tokenizer also separates letters from the marks after them, or ignores case,
-    the forms of a word share one encoding.
+    the forms of a word share one encoding. The tokenizer's added tokens, such as the end of a
+    text, keep their own ids wherever a text spells them out.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -49,6 +51,13 @@ class WordEncoder:
         self.separates = all(len(self.pieces("a" + mark)) == 2 for mark in MARKS)
         self.folds = self.clean(letters.upper()) == letters
         self.keeps_letters = self.clean(letters) == letters and [p for p, _ in self.pieces(letters)] == [letters]
+        added = json.loads(tokenizer_json).get("added_tokens") or []
+        if any(t["normalized"] or t["single_word"] or re.search(r"\s", t["content"]) for t in added):
+            raise ValueError("added tokens must be matched as they are written, also inside words, and hold no white space")
+        self.added = {t["content"]: t["id"] for t in added}
+        # Of several that begin at one place, the longest counts.
+        longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
+        self.split_added = re.compile(f"({'|'.join(longest_first)})").split if added else lambda word: [word]
         self.parts: dict[str, list[int]] = {}
         self.known: dict[int, int] = {}
         self.lengths = self.starts = self.ids = np.zeros(0, np.int64)
@@ -62,6 +71,9 @@ class WordEncoder:
         return ids
 
     def word_ids(self, word: str) -> list[int]:
+        pieces = self.split_added(word)
+        if len(pieces) > 1:
+            return [i for p in pieces if p for i in ([self.added[p]] if p in self.added else self.part_ids(p))]
         plain = PLAIN_WORD.fullmatch(word) if self.separates else None
         if not plain:
             return self.part_ids(word)

@@ -18,9 +18,7 @@ TEXTS = ["Plain words, it's fine!", None, "", "  spaces\n\n and\ttabs ", "Ünïc
 
 
 def tokenizer(name):
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def test_packed_numbers_round_trip():
@@ -30,11 +28,13 @@ def test_packed_numbers_round_trip():
 
 
 def test_token_files_hold_the_tokenizer_ids(spark, tmp_path):
-    docs = spark.createDataFrame([(10 - i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
+    # Made-up texts that spell out added tokens, alone and inside words.
+    texts = [*TEXTS, "a <|endoftext|> b", "don<|endoftext|>'t <|startoftext|><|endoftext|>.", "A <|EndOfText|> <|endoftext"]
+    docs = spark.createDataFrame([(10 - i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     write_token_files(docs, f"{tmp_path}/ids", tokenizer_file("word_bpe_49k.json"), block_ids=10)
     rows = sorted(read_token_files(spark, f"{tmp_path}/ids").collect())
     encode, start = tokenizer("word_bpe_49k.json").encode, 0
-    for row, text in zip(rows, reversed(TEXTS), strict=True):
+    for row, text in zip(rows, reversed(texts), strict=True):
         ids = encode(text or "", add_special_tokens=False).ids + [1]
         assert (row.start, np.frombuffer(row.ids, "<u4").tolist()) == (start, ids)
         start += len(ids)
@@ -47,7 +47,9 @@ def test_edited_counts_equal_a_new_count(spark):
     docs = spark.createDataFrame(rows, "text string, edits array<struct<at: int, remove: int, insert: string>>")
     json = tokenizer_file("byte_bpe_50k.json")
     counted = docs.withColumn("trees", token_trees("text", json, leaf_chars=16)).withColumn("after", apply_edits("text", "trees", "edits", json))
-    encode = tokenizer("byte_bpe_50k.json").encode
+    whole = tokenizer("byte_bpe_50k.json")
+    whole.encode_special_tokens = True
+    encode = whole.encode
     for row in counted.collect():
         text = row.text or ""
         for at, remove, insert in row.edits or []:
