@@ -2,207 +2,173 @@
 
 The word before (or the start of a text) is the context. Each context is a restaurant in
 which customers, the words seen there, sit at tables; every table is a customer of the
-parent restaurant that all contexts share. Gibbs sweeps seat the customers anew, and the
-predictive probabilities are averaged over sweeps.
-
-Restaurants serve the words that make up at least ``dish_share`` of the training tokens, the
-end of a text, and one dish for all other words; which of those it is comes from a last
-restaurant, whose base is uniform. Contexts are the words with at least ``context_share``;
-all others share one. Because the shares bound how many there are (1 / share), the
-restaurants stay small while the word counts, which no one machine holds, grow with the
-corpus.
+parent restaurant that all contexts share, whose base is uniform over all words. Gibbs
+sweeps seat the customers anew, and the predictive probabilities are averaged over sweeps.
+
+Every word of the training texts is a context and a dish, so the model grows with the corpus.
+It is kept in two tables, one row per pair of context and word and one per word, and no
+machine holds either. A sweep seats all pairs at once, given the table counts that the last
+sweep left in their restaurants. A word seen once in a context has one table there in every
+sweep, so only the other pairs are seated.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.llm.tables import read_documents, stored
-from marketstar.llm.words import WordRun, word_runs
+from marketstar.llm.tables import Latest, broadcast_if_fits, read_documents, stored
+from marketstar.llm.words import BASE, WordRun, mix, word_runs
 from marketstar.session import ship_python_code
 
-END, OTHER = 0, 1  # dishes before those of frequent words
-START = 0  # context before OTHER and those of frequent words
+EDGE = 0  # stands for the start of a text as a context and for its end as a word
 DISCOUNT, STRENGTH = 0.3, 10.0
 
 
-@dataclass
-class WordTable:
-    """Counts of frequent words by hash, with their numbers as dish and as context."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    dishes: np.ndarray
-    contexts: np.ndarray
-
-    def places(self, words: np.ndarray) -> np.ndarray:
-        """Where each word stands in the table; its length for a word that is not there."""
-        if not len(self.hashes):
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == words, at, len(self.hashes))
-
-    def events(self, run: WordRun) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Row, place, context and dish of every token of a run, the ends of texts included."""
-        n = len(run.rows) - 1
-        ends = run.rows[1:] + np.arange(n)
-        words = np.ones(len(run.hashes) + n, bool)
-        words[ends] = False
-        place = np.full(len(words), -1)
-        place[words] = self.places(run.hashes)
-        dish = np.where(words, np.append(self.dishes, OTHER)[place], END)
-        context = np.roll(np.append(self.contexts, OTHER)[place], 1)
-        context[run.rows[:-1] + np.arange(n)] = START
-        row = np.repeat(np.arange(n), np.diff(run.rows) + 1)
-        return row, place, context, dish
-
-
 @dataclass
 class Model:
-    counts: DataFrame  # word, n: every word of the training texts
-    table: WordTable
+    pairs: DataFrame  # context, word, p, n: chance of a word seen in a context, and the word's count
+    words: DataFrame  # word, n, spread, parent: the last two have one entry per sweep that counts
     tokens: int
     types: int
-    ends: int
-    log_dish: np.ndarray = field(repr=False)  # by context and dish
-    rare_tokens: int
-    rare_types: int
-    rare_discount: float
+    new_word: list[float]  # parent's chance of a word that the training texts lack, per sweep
 
 
-def _count_words(batches):
-    for batch in batches:
-        for run in word_runs(batch.column(0), lower=True, run_bytes=1 << 23):
-            words, n = np.unique(run.hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+def _events(run: WordRun) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, context and word of every token of a run, the ends of texts included."""
+    n = len(run.rows) - 1
+    words = np.insert(run.hashes, run.rows[1:], np.uint64(EDGE))
+    # What comes before the first word of a text is the end of another, which is also EDGE.
+    return np.repeat(np.arange(n), np.diff(run.rows) + 1), np.roll(words, 1), words
 
 
-def _count_pairs(table: WordTable, dishes: int):
-    def count(batches):
-        for batch in batches:
-            for run in word_runs(batch.column(0), lower=True, run_bytes=1 << 23):
-                _, _, context, dish = table.events(run)
-                pairs, n = np.unique(context * dishes + dish, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs // dishes), pa.array(pairs % dishes), pa.array(n)], names=["context", "dish", "n"])
-
-    return count
+def _count_pairs(batches):
+    for batch in batches:
+        for run in word_runs(batch.column(0), lower=True, run_bytes=1 << 23):
+            _, context, word = _events(run)
+            _, first, n = np.unique(mix(context * np.uint64(BASE) + word), return_index=True, return_counts=True)
+            columns = [pa.array(context[first].view(np.int64)), pa.array(word[first].view(np.int64)), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, names=["context", "word", "n"])
 
 
-def seat(customers: int, base: float, other_tables: int, rng: np.random.Generator) -> int:
-    """Tables that ``customers`` of one dish take when they enter a restaurant one by one.
+def seat(customers: np.ndarray, base: np.ndarray, other_tables: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Tables that the customers of each dish take when they enter its restaurant one by one.
 
     The chance of a new table falls as more are seated, so the next one is drawn with the
     chance of now as a bound and accepted by the ratio of the two; steps between are skipped.
+    Random numbers follow from ``keys``, so the order of the rows does not matter.
     """
-    tables, seated = 1, 1
-    while True:
-        weight = (STRENGTH + DISCOUNT * (other_tables + tables)) * base
-        chance = weight / (seated - DISCOUNT * tables + weight)
-        seated += int(rng.geometric(chance))
-        if seated > customers:
-            return tables
-        if rng.random() * chance * (seated - 1 - DISCOUNT * tables + weight) < weight:
-            tables += 1
-
-
-def _sweep(parent: np.ndarray, seed: int):
-    def reseat(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("dish")
-        rng = np.random.default_rng([seed, int(rows["context"].iloc[0])])
-        tables, total = rows["tables"].to_numpy().copy(), int(rows["tables"].sum())
-        for i, (dish, n) in enumerate(zip(rows["dish"], rows["n"])):
-            total -= tables[i]
-            tables[i] = seat(int(n), parent[dish], total, rng)
-            total += tables[i]
-        return rows.assign(tables=tables)
-
-    return reseat
-
-
-def _predictive(customers: np.ndarray, tables: np.ndarray, base: np.ndarray) -> np.ndarray:
-    """Chance of each dish (last axis) for the next customer of each restaurant."""
-    opened, seated = tables.sum(-1, keepdims=True), customers.sum(-1, keepdims=True)
-    return (customers - DISCOUNT * tables + (STRENGTH + DISCOUNT * opened) * base) / (STRENGTH + seated)
-
-
-def fit(texts: DataFrame, sweeps: int = 8, burn_in: int = 3, dish_share: float = 1e-4, context_share: float = 2e-3, known_share: float = 1e-6) -> Model:
+    tables, seated = np.ones(len(customers), np.int64), np.ones(len(customers))
+    live = np.flatnonzero(customers > 1)
+    keys = keys[live]
+    while len(live):
+        first = mix(keys + np.uint64(BASE))
+        keys = mix(first + np.uint64(BASE))
+        drawn = [((x >> np.uint64(11)) + 0.5) / (1 << 53) for x in (first, keys)]
+        weight = (STRENGTH + DISCOUNT * (other_tables[live] + tables[live])) * base[live]
+        chance = weight / (seated[live] - DISCOUNT * tables[live] + weight)
+        seated[live] += np.maximum(np.ceil(np.log(drawn[0]) / np.log1p(-chance)), 1)
+        opens = drawn[1] * chance * (seated[live] - 1 - DISCOUNT * tables[live] + weight) < weight
+        left = seated[live] <= customers[live]
+        tables[live[left & opens]] += 1
+        live, keys = live[left], keys[left]
+    return tables
+
+
+def _seats(customers: Column | str, base: Column, other_tables: Column, sweep: int, *keys: str) -> Column:
+    def seats(n: pa.Array, p: pa.Array, others: pa.Array, *names: pa.Array) -> pa.Array:
+        key = np.full(len(n), sweep + 1, np.uint64)
+        for name in names:
+            key = mix(key * np.uint64(BASE) + name.to_numpy(zero_copy_only=False).view(np.uint64))
+        return pa.array(seat(*(x.to_numpy(zero_copy_only=False) for x in (n, p, others)), key))
+
+    return F.arrow_udf(seats, "bigint").asNondeterministic()(customers, base, other_tables, *keys)
+
+
+def fit(texts: DataFrame, sweeps: int = 8, burn_in: int = 3) -> Model:
     """Learn from a table with one text column.
 
     Words are lower-cased in A-Z; a null text is an empty one, which has its end only. All
-    texts are counted. ``known_share`` only decides which word counts are looked up in memory.
+    texts are counted, and so is every pair of words that follow each other.
     """
     ship_python_code()
-    counts = texts.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "word-counts")
-    words, types, once, twice = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    ends = texts.count()
-    tokens = (words or 0) + ends
-    frequent = counts.where(F.col("n") >= known_share * tokens).toPandas()
-    hashes, n = frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
-    order = np.argsort(hashes)
-    hashes, n = hashes[order], n[order]
-    numbered = lambda share: np.where(n >= share * tokens, np.cumsum(n >= share * tokens) + OTHER, OTHER)
-    table = WordTable(hashes, n, numbered(dish_share), numbered(context_share))
-    n_dishes, n_contexts = (int(x.max(initial=OTHER)) + 1 for x in (table.dishes, table.contexts))
-
-    pairs = texts.mapInArrow(_count_pairs(table, n_dishes), "context bigint, dish bigint, n bigint")
-    pairs = stored(pairs.groupBy("context", "dish").agg(F.sum("n").alias("n")).withColumn("tables", F.lit(1).cast("long")), "pairs")
-    seated, tables, total = np.zeros((n_contexts, n_dishes)), np.zeros((n_contexts, n_dishes)), np.zeros((n_contexts, n_dishes))
-    uniform = np.full(n_dishes, 1 / n_dishes)
-    parent, rng = uniform, np.random.default_rng(0)
+    pairs = texts.mapInArrow(_count_pairs, "context bigint, word bigint, n bigint").groupBy("context", "word").agg(F.sum("n").alias("n"))
+    pairs = stored(pairs, "pairs")
+    once = F.count_if(F.col("n") == 1)
+    # Every word is followed by another or by the end, so its count is also that of its restaurant's customers.
+    words = pairs.groupBy("word").agg(F.sum("n").alias("n"), once.alias("above_once"), F.count("*").alias("above"))
+    opened = pairs.groupBy(F.col("context").alias("word")).agg(once.alias("opened_once"), F.count("*").alias("opened"))
+    none = F.array().cast("array<double>")
+    words = words.join(opened, "word").withColumns({"own": F.lit(1).cast("long"), "now": F.lit(0.0), "spread": none, "parent": none})
+    all_words, all_seats = Latest("words"), Latest("seating")
+    words = all_words.store(words)
+    types, tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    uniform, own_tables = 1 / (types + 1), types
+    words = words.withColumn("now", F.lit(uniform))
+    seating = pairs.where("n > 1").withColumns({"tables": F.lit(1).cast("long"), "kept": F.lit(0).cast("long")})
+    new_word = []
     for sweep in range(sweeps):
-        found = pairs.groupBy("context").applyInPandas(_sweep(parent, sweep), pairs.schema)
-        pairs = stored(found, "seating")
-        now = pairs.toPandas()
-        at = (now["context"].to_numpy(np.int64), now["dish"].to_numpy(np.int64))
-        seated[at], tables[at] = now["n"], now["tables"]
-        above = tables.sum(0)
-        own = np.minimum(above, 1)
-        for dish in np.flatnonzero(above):
-            own[dish] = seat(int(above[dish]), uniform[dish], int(own.sum() - own[dish]), rng)
-        parent = _predictive(above, own, uniform)
+        # Only words with more tables than pairs seen once are part of a pair that is seated.
+        served = words.where("above > above_once").select("word", "now")
+        contexts = words.where("opened > opened_once").select(F.col("word").alias("context"), "opened")
+        known = seating.join(broadcast_if_fits(served, 48), "word").join(broadcast_if_fits(contexts, 48), "context")
+        tables = _seats("n", F.col("now"), F.col("opened") - F.col("tables"), sweep, "context", "word")
+        seating = known.select("context", "word", "n", tables.alias("tables"), "kept")
         if sweep >= burn_in:
-            total += _predictive(seated, tables, parent)
-    rare = table.dishes == OTHER
-    known_rare_tokens = (words or 0) - int(n[~rare].sum())
-    return Model(
-        counts, table, tokens, types + (ends > 0), ends, np.log10(total / (sweeps - burn_in)),
-        known_rare_tokens, types - int((~rare).sum()), once / (once + 2 * twice) if once and twice else 0.5,
-    )
+            seating = seating.withColumn("kept", F.col("kept") + F.col("tables"))
+        seating = all_seats.store(seating)
+        above = seating.groupBy("word").agg(F.sum("tables").alias("more_above"))
+        opened = seating.groupBy(F.col("context").alias("word")).agg(F.sum("tables").alias("more_opened"))
+        words = words.join(above, "word", "left").join(opened, "word", "left")
+        for name in ("above", "opened"):
+            words = words.withColumn(name, F.col(f"{name}_once") + F.coalesce(f"more_{name}", F.lit(0))).drop(f"more_{name}")
+        own = _seats("above", F.lit(uniform), F.lit(own_tables) - F.col("own"), sweep, "word")
+        words = all_words.store(words.withColumn("own", own))
+        own_tables, all_tables = words.agg(F.coalesce(F.sum("own"), F.lit(0)), F.coalesce(F.sum("above"), F.lit(0))).first()
+        new = (STRENGTH + DISCOUNT * own_tables) * uniform / (STRENGTH + all_tables)
+        words = words.withColumn("now", (F.col("above") - DISCOUNT * F.col("own")) / (STRENGTH + all_tables) + new)
+        if sweep >= burn_in:
+            new_word.append(new)
+            spread = (STRENGTH + DISCOUNT * F.col("opened")) / (STRENGTH + F.col("n"))
+            words = words.withColumns({"spread": F.array_append("spread", spread), "parent": F.array_append("parent", F.col("now"))})
+    words = all_words.store(words.select("word", "n", "spread", "parent"))
+
+    seen = pairs.where("n = 1").select("context", "word", F.col("n").alias("times"), F.lit(1.0).alias("tables"))
+    seen = seen.union(seating.select("context", "word", "n", F.col("kept") / len(new_word)))
+    seen = seen.join(words.select("word", "n", "parent"), "word")
+    seen = seen.join(words.select(F.col("word").alias("context"), F.col("n").alias("customers"), "spread"), "context")
+    p = (F.col("times") - DISCOUNT * F.col("tables")) / (STRENGTH + F.col("customers")) + _mean_product(F.col("spread"), F.col("parent"), len(new_word))
+    return Model(stored(seen.select("context", "word", p.alias("p"), "n"), "chances"), words, tokens, types, new_word)
+
 
+def _mean_product(a: Column, b: Column, n: int) -> Column:
+    return sum((a[i] * b[i] for i in range(n)), F.lit(0.0)) / n
 
-def _known_part(model: Model, base_of, rare_of):
-    """Score what the tables in memory can tell; other words are left for a join."""
-    table, log_dish = model.table, model.log_dish
-    base = np.append(base_of(table.counts), [0.0, base_of(np.array([model.ends]))[0]])
-    inner = np.append(np.where(table.dishes == OTHER, rare_of(table.counts), 0.0), [0.0, 0.0])
-
-    def score(texts: pa.Array) -> pa.Array:
-        columns: list[list[np.ndarray]] = [[], [], [], []]
-        left, sizes = [], []
-        for run in word_runs(texts, lower=True):
-            row, place, context, dish = table.events(run)
-            n = len(run.rows) - 1
-            known = place != len(table.hashes)
-            columns[0].append(np.diff(run.rows) + 1)
-            columns[1].append(np.bincount(row, base[place], n))
-            columns[2].append(np.bincount(row, log_dish[context, dish] + inner[place], n))
-            columns[3].append(np.bincount(row, known, n).astype(np.int64))
-            unknown = known[place >= 0]
-            left.append(run.hashes[~unknown])
-            sizes.append(np.bincount(row[~known], minlength=n))
-        join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
-        rest = pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, join(sizes, np.int64))), pa.int32()), pa.array(join(left, np.uint64).view(np.int64)))
-        arrays = [pa.array(join(c, k)) for c, k in zip(columns, (np.int64, np.float64, np.float64, np.int64))]
-        return pa.StructArray.from_arrays([*arrays, rest], names=["n_tokens", "base_score", "score", "n_known", "rest"])
-
-    return score
+
+def _word_lists(texts: pa.Array) -> pa.Array:
+    """Each text's words, its end included."""
+    found, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for run in word_runs(texts, lower=True):
+        found.append(_events(run)[2])
+        sizes.append(np.diff(run.rows) + 1)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(found).view(np.int64)))
+
+
+def _row_pairs(batches):
+    """One row per text and pair of context and word in it, with how often it occurs there."""
+    for batch in batches:
+        lists = batch.column(1)
+        words = lists.flatten().to_numpy().view(np.uint64)
+        rows = np.repeat(batch.column(0).to_numpy(), lists.value_lengths().to_numpy())
+        context = np.roll(words, 1)
+        key = mix(mix(context * np.uint64(BASE) + words) + rows.astype(np.uint64))
+        _, first, times = np.unique(key, return_index=True, return_counts=True)
+        columns = [rows[first], context[first].view(np.int64), words[first].view(np.int64), times]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["scoring_row", "context", "word", "times"])
 
 
 def score_texts(docs: DataFrame, model: Model, text: str = "text", name: str = "scored") -> DataFrame:
@@ -213,29 +179,33 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text", name: str = "
     is ``pow(10, -score / n_tokens)``. Rows that repeat are scored each; no rows give none.
     """
     ship_python_code()
-    # The same formulas serve numpy arrays and Spark columns.
-    base = lambda n, log: log((n + 0.1) / (model.tokens + 0.1 * (model.types + 1)))
-    spread = (STRENGTH + model.rare_discount * model.rare_types) / (model.rare_types + 1)
-    rare = lambda n, log: log((n + spread) / (model.rare_tokens + STRENGTH))
-    part = _known_part(model, lambda n: base(n, np.log10), lambda n: rare(n - model.rare_discount, np.log10))
-    kind = "struct<n_tokens: bigint, base_score: double, score: double, n_known: bigint, rest: array<bigint>>"
-    parts = docs.withColumn("scoring", F.arrow_udf(part, kind).asNondeterministic()(text)).drop(text)
+    parts = docs.withColumn("scoring", F.arrow_udf(_word_lists, "array<bigint>").asNondeterministic()(text)).drop(text)
     parts = stored(parts.withColumn("scoring_row", F.monotonically_increasing_id()), "scores")
 
-    rest = parts.select("scoring_row", F.explode("scoring.rest").alias("word"))
-    n: Column = F.coalesce("n", F.lit(0))
-    discounted = F.when(n > 0, n - model.rare_discount).otherwise(0.0)
-    added = rest.join(model.counts, "word", "left").groupBy("scoring_row").agg(
-        F.sum(base(n, F.log10)).alias("more_base"), F.sum(rare(discounted, F.log10)).alias("more"), F.count_if(n > 0).alias("more_known")
-    )
-    whole = lambda c, more: F.col(f"scoring.{c}") + F.coalesce(more, F.lit(0))
-    result = F.struct(
-        "scoring.n_tokens",
-        whole("n_known", "more_known").alias("n_known"),
-        whole("base_score", "more_base").alias("base_score"),
-        whole("score", "more").alias("score"),
-    )
-    return parts.join(added, "scoring_row", "left").select(*[c for c in docs.columns if c not in (text, name)], result.alias(name))
+    n, times = F.coalesce("n", F.lit(0)), F.col("times")
+    base = F.log10((n + 0.1) / (model.tokens + 0.1 * (model.types + 1)))
+    sums = lambda p: [F.sum(times * base).alias("base_score"), F.sum(times * F.log10(p)).alias("score"), F.sum(F.when(n > 0, times).otherwise(0)).alias("n_known")]
+
+    events = parts.select("scoring_row", "scoring").mapInArrow(_row_pairs, "scoring_row bigint, context bigint, word bigint, times bigint")
+    events = events.join(model.pairs, ["context", "word"], "left")
+    lacking = F.col("p").isNull()
+    events = events.select("scoring_row", "p", "n", F.when(~lacking, times).alias("times"), F.when(lacking, F.struct("context", "word", "times")).alias("new"))
+    seen = stored(events.groupBy("scoring_row").agg(*sums(F.col("p")), F.collect_list("new").alias("new")), "seen-pairs")
+
+    # Pairs that the training texts lack have the chance that their context leaves to the parent.
+    rest = seen.select("scoring_row", F.explode("new").alias("e")).select("scoring_row", "e.*")
+    rest = rest.join(model.words.select("word", "n", "parent"), "word", "left")
+    rest = rest.join(model.words.select(F.col("word").alias("context"), "spread"), "context", "left")
+    spread = F.coalesce("spread", F.array(*[F.lit(1.0) for _ in model.new_word]))
+    parent = F.coalesce("parent", F.array(*map(F.lit, model.new_word)))
+    rest = rest.groupBy("scoring_row").agg(*sums(_mean_product(spread, parent, len(model.new_word))))
+
+    sides = {"seen": seen.drop("new"), "rest": rest}
+    for side, part in sides.items():
+        parts = parts.join(part.select("scoring_row", F.struct("n_known", "base_score", "score").alias(f"scoring_{side}")), "scoring_row", "left")
+    total = lambda c: sum(F.coalesce(f"scoring_{side}.{c}", F.lit(0)) for side in sides).alias(c)
+    result = F.struct(F.size("scoring").cast("long").alias("n_tokens"), *map(total, ("n_known", "base_score", "score")))
+    return parts.select(*[c for c in docs.columns if c not in (text, name)], result.alias(name))
 
 
 def run_text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,6 +21,22 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Latest:
+    """A stored table that each new version replaces; the folder of the last one is removed."""
+
+    def __init__(self, purpose: str):
+        self.purpose, self._written = purpose, None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        spark, before = df.sparkSession, self._written
+        path = work_dir(spark, self.purpose)
+        df.write.parquet(path)
+        self._written = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if before:
+            before.getFileSystem(spark._jsc.hadoopConfiguration()).delete(before, True)
+        return spark.read.schema(df.schema).parquet(path)
+
+
 def read_documents(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet").select(*columns)
 

@@ -93,3 +93,18 @@ def test_model_beats_single_words_on_held_out_texts(spark):
     assert [r.scored.n_tokens for r in odd] == [1, 1, 3] and odd[0].scored.score == pytest.approx(odd[1].scored.score)
     assert odd[2].scored.n_known == 1 and odd[2].scored.score < odd[0].scored.score
     assert fit(spark.createDataFrame([], "text string")).tokens == 0
+
+
+def test_model_learns_what_follows_rare_words(spark):
+    # Made-up texts with 20,000 pairs of words, each pair seen three times.
+    texts = [(" ".join(f"a{i} b{i}" for i in range(j, j + 40)),) for j in range(0, 20000, 40)] * 3
+    model = fit(spark.createDataFrame(texts, "text string"))
+    pairs = spark.createDataFrame([(i, k, f"a{i} b{i + k}") for i in range(50) for k in (0, 7)], "i int, k int, text string")
+    scores = {(r.i, r.k): r.scored.score for r in score_texts(pairs, model).collect()}
+    assert all(scores[i, 0] > scores[i, 7] + 1 for i in range(50))
+    # The chances of all words that can follow add up to one.
+    words, seen = model.words.toPandas().set_index("word"), model.pairs.where("context = 0").toPandas()
+    parent, spread = np.stack(words["parent"]), words.loc[0, "spread"]
+    unseen = parent[~words.index.isin(seen["word"])].sum(axis=0) + model.new_word
+    assert len(words) == model.types == 40001
+    assert seen["p"].sum() + (spread * unseen).mean() == pytest.approx(1)
