@@ -100,6 +100,18 @@ def test_shared_passages(spark):
     assert not {5, 6, 7, 8, 9, 11, 12} & {i for pair in found for i in pair}
 
 
+def test_a_partial_copy_does_not_hide_a_shared_passage(spark):
+    rows = []
+    for i in range(60):
+        passage = [f"p{i}x{j}" for j in range(50)]
+        around = [[f"d{i}x{k}x{j}" for j in range(60)] for k in range(3)]
+        rows += [(3 * i + k, " ".join(a[:30] + passage[: 40 if k == 0 else 50] + a[30:])) for k, a in enumerate(around)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    hidden = {r.doc_id for r in shared_passages(docs).collect() if r.source_doc_id == r.doc_id - 1}
+    alone = {r.doc_id for r in shared_passages(docs.where("doc_id % 3 > 0")).collect()}
+    assert hidden == alone and len(alone) > 50
+
+
 def test_quality_rules(spark):
     ledger = rule_ledger(documents(spark).withColumnRenamed("n", "ledger"))
     rows = {r.doc_id: r for r in ledger.withColumn("kept", passes("v2")).collect()}
