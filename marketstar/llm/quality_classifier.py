@@ -187,13 +187,14 @@ class QualityModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality", most_labels: int = 20_000) -> QualityModel:
     """Learn word vectors from all ``docs``, and the network from those that ``labels`` marks 0 or 1.
 
-    The network learns from at most ``most_labels`` rows, chosen by a hash of their id, which
+    The network learns from about ``most_labels`` rows at most, chosen by a hash of their id, which
     bounds what reaches the session's own process; null labels and ids are left out.
     """
     ship_python_code()
     vectors, kinds = word_vectors(docs, text), _byte_kinds()
     labels = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("double").alias("label")).dropna()
-    some = stored(labels.orderBy(F.xxhash64("id"), "id", "label").limit(most_labels), "labels")
+    one_in = max(1, -(-labels.count() // most_labels))
+    some = stored(labels.where(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0), "labels")
     known = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(some), "id")
 
     def pool(texts: pa.Array) -> pa.Array:

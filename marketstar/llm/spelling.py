@@ -151,7 +151,7 @@ def _search(batches):
         yield from cell.build()
 
 
-def spelling_variants(words: DataFrame, ratio: int = 5, cell_words: int = 20_000, sample_words: int = 100_000) -> DataFrame:
+def spelling_variants(words: DataFrame, ratio: int = 5, cell_words: int = 5_000, sample_words: int = 100_000) -> DataFrame:
     """For each ``word`` with its count ``n``: ``n_near``, ``form``, ``form_n`` and ``root``.
 
     Two words are near if one letter is replaced, added or left out. The ``form`` of a word is
@@ -160,20 +160,22 @@ def spelling_variants(words: DataFrame, ratio: int = 5, cell_words: int = 20_000
     and is the word itself where there is none. Without rows there are none. Words must not
     repeat or be null; other columns are left out.
 
-    A sample of ``sample_words`` words decides only where the cells of about ``cell_words`` words
+    A sample of about ``sample_words`` words decides only where the cells of about ``cell_words`` words
     are cut; all words are searched.
     """
     ship_python_code()
     words = stored(words.select("word", "n"), "words")
     sizes = dict(words.groupBy(F.length("word")).count().collect())
-    sample = [r.word for r in words.select("word").orderBy(F.xxhash64("word")).limit(sample_words).collect()]
-    share, trees = max(len(sample), 1) / max(sum(sizes.values()), 1), {}
+    one_in = -(-sum(sizes.values()) // sample_words)
+    sample = [r.word for r in words.select("word").where(F.pmod(F.xxhash64("word"), F.lit(max(one_in, 1))) == 0).collect()]
+    trees, cells = {}, 0
     for size in sizes:
         some = [w for w in sample if len(w) == size]
-        trees[size] = number_leaves(build_tree(letter_counts(letters(some)), max(1, int(cell_words * share))) if some else 0)[0]
+        trees[size], leaves = number_leaves(build_tree(letter_counts(letters(some)), max(1, cell_words // one_in)) if some else 0)
+        cells += leaves
 
     dealt = words.mapInArrow(_cells(trees), "length int, cell int, asked boolean, word string, n bigint")
-    dealt = dealt.repartition("length", "cell").sortWithinPartitions("length", "cell", "asked", "word")
+    dealt = dealt.repartition(max(cells, 1), "length", "cell").sortWithinPartitions("length", "cell", "asked", "word")
     near = dealt.mapInArrow(_search, "word string, n_near bigint, rarity bigint, form string")
     near = near.groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min(F.struct("rarity", "form")).alias("best"))
     is_form = -F.col("best.rarity") >= ratio * F.col("n")

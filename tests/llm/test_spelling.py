@@ -34,7 +34,7 @@ def expected(counts, ratio=5):
     return rows
 
 
-@pytest.mark.parametrize("cell_words", [20, 20_000])
+@pytest.mark.parametrize("cell_words", [40, 5_000])
 def test_variants_match_all_pairs(spark, cell_words):
     draw = random.Random(4)
     words = {"".join(draw.choice("abcdeéüÿ") for _ in range(draw.choice([1, 2, 6, 7, 7, 8, 9]))) for _ in range(300)}
