@@ -43,16 +43,16 @@ def text_schema(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
+# A number outside of strings, after everything since the last one; possessive groups keep the match iterative.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+_READ_AS_NUMBER = r'^(-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?|"-?Infinity")$'
+
+
 def json_text_members(value: Column | str, names: Sequence[str]) -> Column:
-    """Struct of the named members as text; absent or JSON-null members are null."""
+    """Struct of the named top-level members as text; absent or JSON-null members are null."""
     v = F.col(value) if isinstance(value, str) else value
     members = F.from_json(v, text_schema(names), STRICT)
-
-    def as_written(name: str) -> Column:
-        # The reader formats numbers anew; the raw text has them as they were sent.
-        read = members[name]
-        raw = F.regexp_extract(v, rf'"\Q{name}\E"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)', 1)
-        same = read.rlike("^-?[0-9]") & (raw.try_cast("double") == read.try_cast("double"))
-        return F.when(same, raw).otherwise(read)
-
-    return F.struct(*[as_written(n).alias(n) for n in names])
+    # The reader formats numbers anew, so they are read again as strings, which it leaves as they were sent.
+    as_sent = F.from_json(F.regexp_replace(v, _NEXT_NUMBER, '$1"$2"'), text_schema(names), STRICT)
+    text = lambda name: F.when(members[name].rlike(_READ_AS_NUMBER), as_sent[name]).otherwise(members[name])
+    return F.struct(*[text(n).alias(n) for n in names])

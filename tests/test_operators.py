@@ -250,6 +250,21 @@ def test_classify_reasons(spark):
     assert out[-1].payload.order_id == "7"
 
 
+@pytest.mark.parametrize(
+    ("value", "expected"),
+    [
+        ('{"extra":{"order_status":1.50},"order_id":"a","order_status":"1.5"}', ("a", "1.5")),
+        ('{"order\\u005fid":1.50}', ("1.50", None)),
+        ('{"order_status" : -1.0e5 , "order_id":"say \\"x\\": 7, \\\\"}', ('say "x": 7, \\', "-1.0e5")),
+        ('{"order_id":1e999,"order_status":true}', ("1e999", "true")),
+        ('{"order_id":"' + "\\n" * 100_000 + '","order_status":2.50}', ("\n" * 100_000, "2.50")),
+    ],
+)
+def test_members_are_read_as_sent(spark, value, expected):
+    row = strings(spark, [value]).select(json_text_members("v", ["order_id", "order_status"]).alias("d")).first()
+    assert tuple(row.d) == expected
+
+
 def test_is_json_object(spark):
     out = strings(spark, ["{}", "[]", "null", "{", None]).select(is_json_object("v").alias("o"))
     assert [r.o for r in out.collect()] == [True, False, False, False, False]
