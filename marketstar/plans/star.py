@@ -295,10 +295,14 @@ def ordered_items_from(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return ordered_items(*(read_export(spark, dataset_dir, name) for name in ("market_orders", "market_order_items")))
 
 
+# Tables whose rows are replaced by key later.
+TABLE_KEYS = {"order_fact": "order_id"}
+
+
 def written_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Write ``df`` as warehouse table ``name`` under ``root`` (a fresh folder when not
     given), replacing earlier contents, and return the table as written."""
-    path = write_warehouse_table(df, root or work_dir(spark, "warehouse"), name)
+    path = write_warehouse_table(df, root or work_dir(spark, "warehouse"), name, key=TABLE_KEYS.get(name))
     return read_table_at(spark, path)
 
 
@@ -377,7 +381,7 @@ def write_star(
 
     ``options`` go to the writer of every table, such as the ``url`` of ``fmt='jdbc'``.
     """
-    return {name: write_warehouse_table(df, root, name, fmt, options) for name, df in tables.items()}
+    return {name: write_warehouse_table(df, root, name, fmt, options, TABLE_KEYS.get(name)) for name, df in tables.items()}
 
 
 def written_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

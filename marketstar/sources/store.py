@@ -8,11 +8,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketstar.sources import versions
 
 def overwrite_table(
-    df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    key: str | None = None,
 ) -> None:
-    """Replace a table's contents. The input must not be read from ``path`` itself."""
+    """Replace a table's contents.
+
+    Readers of a Parquet table see its old rows until the new ones are complete, and keep them
+    if the write fails; ``key`` lets rows of single keys be replaced later. Other formats
+    replace in their own way, and their input must not be read from ``path``.
+    """
+    if fmt == "parquet" and not options:
+        versions.replace_rows_of_table(df, path, key)
+        return
     df.write.format(fmt).options(**(options or {})).mode("overwrite").save(path)
 
 
@@ -20,10 +33,16 @@ def append_table(
     df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None
 ) -> None:
     """Add rows to a table; no upsert and no deduplication."""
+    if fmt == "parquet" and not options and versions.is_versioned(df.sparkSession, path):
+        versions.add_rows(df, path)
+        return
     df.write.format(fmt).options(**(options or {})).mode("append").save(path)
 
 
 def read_table_at(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A table written by this module, or by anything else in a format that Spark reads."""
+    if fmt == "parquet" and versions.is_versioned(spark, path):
+        return versions.read_newest(spark, path)
     return spark.read.format(fmt).load(path)
 
 
@@ -32,6 +51,8 @@ def scan_collection(spark: SparkSession, path: str) -> DataFrame:
 
     ``mergeSchema`` reads the union of all files' columns; a field a file lacks is null.
     """
+    if versions.is_versioned(spark, path):
+        return versions.read_newest(spark, path)
     return spark.read.option("mergeSchema", True).parquet(path)
 
 
@@ -41,6 +62,7 @@ def write_warehouse_table(
     name: str,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    key: str | None = None,
 ) -> str:
     """Write one warehouse table under ``root``; a rerun replaces it. Returns its path."""
     path = f"{root.rstrip('/')}/{name}"
@@ -49,7 +71,7 @@ def write_warehouse_table(
             "overwrite"
         ).save()
         return name
-    overwrite_table(df, path, fmt, options)
+    overwrite_table(df, path, fmt, options, key)
     return path
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from marketstar import jobs
+from marketstar.sources.store import read_table_at
 from marketstar.sources.topics import read_published
 
 
@@ -21,7 +22,7 @@ def test_publisher_repeats_and_appends(spark, data_root, tmp_path):
     assert jobs.publisher(spark, folder, root, every_seconds=0.1, runs=2) == 2
     published = read_published(spark, f"{root}/topics")
     assert published.count() == 2 * orders  # a second run publishes every order again
-    assert spark.read.parquet(f"{root}/snapshot").count() == orders  # the snapshot is replaced
+    assert read_table_at(spark, f"{root}/snapshot").count() == orders  # the snapshot is replaced
 
 
 def test_state_command_drains_topic_into_state_and_counts(spark, data_root, tmp_path):
