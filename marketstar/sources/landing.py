@@ -1,29 +1,12 @@
-"""Landing folders and downloaded archives.
-
-``select_landing_file`` reads only the file with an exact name at the top level of a
-folder (no subfolders, no look-alike names) and keeps each row's source file.
-``read_archive_members`` turns ZIP archives into rows of one entity: the archives are
-listed by Spark, each archive is unpacked on an executor and its matching CSV members
-are parsed there in chunks, so archives are processed in parallel and no archive passes
-through the Spark driver.
-"""
+"""Landing folders: reading one file by its exact name."""
 
 from __future__ import annotations
 
-import csv
-import io
-import posixpath
-import zipfile
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketstar.schemas import ENTITIES, Entity
-from marketstar.session import ship_python_code
-from marketstar.sources.exports import conform, csv_reader
+from marketstar.sources.exports import csv_reader
 
 
 def select_landing_file(
@@ -54,110 +37,3 @@ def _glob_literal(name: str) -> str:
     for ch in name:
         out.append(f"[{ch}]" if ch in "*?[]{}\\" else ch)
     return "".join(out)
-
-
-def _text_schema(columns: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-
-
-def _csv_chunks(raw, name: str, columns: list[str], chunk_rows: int) -> Iterator[pd.DataFrame]:
-    """Parse one headered CSV byte stream into chunks of text rows (empty text is null).
-
-    ``newline=''`` keeps line breaks inside quoted fields exactly as written (CR/LF
-    included); a UTF-8 byte-order mark is dropped before the header.
-    """
-    text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
-    reader = csv.reader(text)
-    header = next(reader, None)
-    if header is None:
-        return
-    if header != columns:
-        raise ValueError(f"{name}: header {header} does not match {columns}")
-    rows: list[list[str | None]] = []
-    for record in reader:
-        rows.append([v if v != "" else None for v in record])
-        if len(rows) >= chunk_rows:
-            yield pd.DataFrame(rows, columns=columns, dtype=object)
-            rows = []
-    if rows:
-        yield pd.DataFrame(rows, columns=columns, dtype=object)
-
-
-def _unpack(member: str, columns: list[str], chunk_rows: int):
-    """Executor-side function: archives in, rows of the named CSV member out."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for content in batch["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    for info in archive.infolist():
-                        if info.is_dir() or posixpath.basename(info.filename) != member:
-                            continue
-                        with archive.open(info) as raw:
-                            yield from _csv_chunks(raw, info.filename, columns, chunk_rows)
-
-    return run
-
-
-def _parse_files(columns: list[str], chunk_rows: int):
-    """Executor-side function: whole CSV files in, their rows out."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                yield from _csv_chunks(io.BytesIO(content), path, columns, chunk_rows)
-
-    return run
-
-
-def read_csv_exact(
-    spark: SparkSession,
-    path: str,
-    entity: str | Entity,
-    glob: str | None = None,
-    chunk_rows: int = 50_000,
-) -> DataFrame:
-    """Read headered CSV files with free text, keeping every character of every field.
-
-    Spark's own multi-line CSV reader rewrites line breaks inside quoted fields; this
-    reader parses each file on an executor with Python's ``csv`` module instead, so
-    CR/LF, padding spaces and emoji inside fields survive as written. A multi-line CSV
-    file cannot be split, so parallelism is across files, as with Spark's reader.
-    """
-    e = ENTITIES[entity] if isinstance(entity, str) else entity
-    ship_python_code()
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", False)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(path).select("path", "content")
-    rows = files.mapInPandas(_parse_files(e.columns, chunk_rows), _text_schema(e.columns))
-    return conform(rows, e)
-
-
-def read_archive_members(
-    spark: SparkSession,
-    folder: str,
-    member: str,
-    entity: str | Entity,
-    archive_glob: str = "*.zip",
-    chunk_rows: int = 50_000,
-) -> DataFrame:
-    """Rows of every CSV member named ``member`` in every ZIP archive of ``folder``.
-
-    Fields are parsed as text (empty text is null) and cast to the declared types.
-    Each archive is loaded whole by one task (Spark's ``binaryFile`` limit is 2 GB),
-    so parallelism is across archives.
-    """
-    e = ENTITIES[entity] if isinstance(entity, str) else entity
-    ship_python_code()
-    archives = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", archive_glob)
-        .option("recursiveFileLookup", False)
-        .load(folder)
-        .select("content")
-    )
-    text_rows = archives.mapInPandas(
-        _unpack(member, e.columns, chunk_rows), _text_schema(e.columns)
-    )
-    return conform(text_rows, e)
