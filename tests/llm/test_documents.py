@@ -82,16 +82,20 @@ def test_mix_follows_the_targets(spark):
 
 def test_compact_windows_are_all_windows():
     ranks = np.random.default_rng(3).integers(0, 1 << 63, 300).astype(np.uint64)
-    expected = []
-    for m in range(len(ranks)):
-        a = b = m
-        while a > 0 and ranks[a - 1] > ranks[m]:
-            a -= 1
-        while b < len(ranks) - 1 and ranks[b + 1] > ranks[m]:
-            b += 1
-        if b - a + 1 >= 20:
-            expected.append((a, m, b))
-    assert compact_windows(ranks, 20) == expected
+
+    def expected(begin, end):
+        for m in range(begin, end):
+            a = b = m
+            while a > begin and ranks[a - 1] > ranks[m]:
+                a -= 1
+            while b < end - 1 and ranks[b + 1] > ranks[m]:
+                b += 1
+            if b - a + 1 >= 20:
+                yield a, m, b
+
+    assert list(map(tuple, compact_windows(ranks, 20))) == list(expected(0, 300))
+    texts = [(0, 70), (70, 85), (88, 108), (108, 300)]
+    assert list(map(tuple, compact_windows(ranks, 20, np.array(texts).T))) == [w for t in texts for w in expected(*t)]
 
 
 def test_shared_passages(spark):
