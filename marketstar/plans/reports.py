@@ -14,6 +14,7 @@ from marketstar.plans.result_sql import strict_ts
 from marketstar.schemas import ORDER_FIELDS
 from marketstar.session import work_dir
 from marketstar.sources.exports import read_export
+from marketstar.sources.pages import page_index, read_page, store_in_order
 from marketstar.sources.store import overwrite_table, read_table_at
 
 # --------------------------------------------------------------------------- shares
@@ -301,8 +302,26 @@ SELECT * FROM market_sellers ORDER BY seller_id LIMIT 10 OFFSET 10
 """
 
 
-def run_paginate_collection(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return paginate_collection(read_export(spark, dataset_dir, "market_sellers"))
+def run_paginate_collection(spark: SparkSession, dataset_dir: str, page: int = 2, size: int = 10) -> DataFrame:
+    """Store the sellers in id order and read one page of them."""
+    path = work_dir(spark, "sellers")
+    store_in_order(read_export(spark, dataset_dir, "market_sellers"), path, "seller_id")
+    return read_page(spark, path, page, size)
+
+
+def run_collection_page_index(spark: SparkSession, dataset_dir: str, size: int = 10) -> DataFrame:
+    """Store the orders in id order with an index of their pages, each page one row."""
+    path = work_dir(spark, "orders-in-order")
+    store_in_order(read_export(spark, dataset_dir, "market_orders"), path, "order_id")
+    pages = page_index(spark, path, "order_id", size)
+    overwrite_table(pages.toDF("page", "first_order_id", "last_order_id", "orders"), f"{path}/pages")
+    return read_table_at(spark, f"{path}/pages")
+
+
+COLLECTION_PAGE_INDEX_SQL = """
+WITH o AS (SELECT order_id, (row_number() OVER (ORDER BY order_id) - 1) // 10 + 1 AS page FROM market_orders)
+SELECT page, min(order_id) AS first_order_id, max(order_id) AS last_order_id, count(*) AS orders FROM o GROUP BY page
+"""
 
 
 # -------------------------------------------------------------------- free text
