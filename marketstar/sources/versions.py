@@ -87,6 +87,17 @@ def add_rows(df: DataFrame, path: str) -> None:
     _commit(spark, path, state.pop("number") + 1, state)
 
 
+def _touched_parts(keys: DataFrame, state: dict) -> list[str]:
+    touched = {f"{PART}={r[0]}" for r in keys.select(_part(state["key"], state["parts"])).distinct().collect()}
+    return [folder for folder in state["folders"] if folder.split("/")[-1] in touched]
+
+
+def rows_of_keys(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among ``keys``, read from the parts that hold such keys."""
+    state = _newest(spark, path)
+    return _read(spark, path, state["schema"], _touched_parts(keys, state)).join(keys, state["key"], "left_semi")
+
+
 def replace_rows_of_keys(df: DataFrame, path: str, keys: DataFrame) -> None:
     """Put the rows of ``df`` in place of all rows whose key is among ``keys``.
 
@@ -95,10 +106,9 @@ def replace_rows_of_keys(df: DataFrame, path: str, keys: DataFrame) -> None:
     """
     spark, state = df.sparkSession, _newest(df.sparkSession, path)
     key, number = state["key"], state.pop("number")
-    touched = {f"{PART}={r[0]}" for r in keys.select(_part(key, state["parts"])).distinct().collect()}
-    if not touched:
+    if keys.isEmpty():
         return
-    old = [folder for folder in state["folders"] if folder.split("/")[-1] in touched]
+    old = _touched_parts(keys, state)
     rows = _read(spark, path, state["schema"], old).join(keys, key, "left_anti").unionByName(df)
     state["folders"] = [f for f in state["folders"] if f not in old] + _write(rows, path, key, state["parts"])
     _commit(spark, path, number + 1, state)
