@@ -20,7 +20,7 @@ from marketstar.llm.tables import read_documents
 from marketstar.llm.words import shingles, word_runs
 from marketstar.session import ship_python_code
 
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_upper", "n_letters"]
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_upper", "n_letters", "n_unspaced"]
 SYMBOLS = b"#*$%&|<>"
 
 # Rule name -> SQL condition over the measurements under which a document fails it.
@@ -29,7 +29,8 @@ RULES = {
     "repeated_phrases": "100 * n_repeat_words > 20 * n_words",
     "symbols": "10 * n_symbols > n_words",
     "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
-    "word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
+    # Scripts that put no space between words have long runs of letters in clean text too.
+    "word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words and 2 * n_unspaced < n_letters",
     "capitals": "2 * n_upper > n_letters",
 }
 BASE_RULES = ["few_words", "repeated_phrases"]
@@ -37,9 +38,24 @@ BASE_RULES = ["few_words", "repeated_phrases"]
 POLICIES = {"v1": BASE_RULES, "v2": [r for r in RULES if r != "repeated_lines"]}
 
 
+# Letters of scripts without spaces between words: Thai to Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = [
+    (0x0E00, 0x0FFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x4DBF),
+    (0x4E00, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0x20000, 0x3FFFF),
+]
+
+
 def letter_ranges() -> tuple[np.ndarray, np.ndarray]:
-    """First code points of ranges of one kind, and the kinds: 0 no letter, 1 letter, 2 capital."""
+    """First code points of ranges of one kind, and the kinds: 0 no letter, 1 letter, 2 capital, 3 letter of an unspaced script."""
     kinds = np.array([c.isalpha() + (c.isalpha() and c.isupper()) for c in map(chr, range(sys.maxunicode + 1))], np.int8)
+    for first, last in UNSPACED:
+        kinds[first : last + 1][kinds[first : last + 1] > 0] = 3
     edges = np.flatnonzero(np.diff(kinds, prepend=-1))
     return edges, kinds[edges]
 
@@ -55,13 +71,15 @@ def code_points(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _measure(edges: np.ndarray, kinds: np.ndarray) -> Callable[[pa.Array], pa.Array]:
-    flag = np.zeros((4, 256), np.int64)
+    flag = np.zeros((5, 256), np.int64)
     flag[0, [b for b in range(256) if not 0x80 <= b < 0xC0]] = 1  # bytes that begin a code point
     flag[0, [0x20, *range(0x09, 0x0E)]] = 0
     flag[1, list(SYMBOLS)] = 1
     flag[2, 65:91] = 1
     flag[3, 65:91] = flag[3, 97:123] = 1
 
+    of_kind = {6: lambda kind: kind == 2, 7: lambda kind: kind > 0, 8: lambda kind: kind == 3}
+
     def measure(texts: pa.Array) -> pa.Array:
         out = np.zeros((len(MEASURES), len(texts)), np.int64)
         for run in word_runs(texts, lower=False):
@@ -69,10 +87,10 @@ def _measure(edges: np.ndarray, kinds: np.ndarray) -> Callable[[pa.Array], pa.Ar
             out[0, rows] = np.diff(run.rows)
             wide = np.flatnonzero(run.data >= 0xC0)
             kind = kinds[np.searchsorted(edges, code_points(run.data, wide), "right") - 1]
-            for target, marks in zip((1, 2, 6, 7), flag):
+            for target, marks in zip((1, 2, 6, 7, 8), flag):
                 marked = marks[run.data]
-                if target in (6, 7):
-                    marked[wide] = kind == 2 if target == 6 else kind > 0
+                if target in of_kind:
+                    marked[wide] = of_kind[target](kind)
                 sums = np.zeros(len(run.data) + 1, np.int64)
                 np.cumsum(marked, out=sums[1:])
                 out[target, rows] = np.diff(sums[run.bounds])

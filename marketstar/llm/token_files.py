@@ -17,6 +17,7 @@ import json
 import os
 import re
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,17 @@ MARKS = ".,!?*$%&#|"
 PLAIN_WORD = re.compile(r"([^\W\d_]+)([.,!?*$%&#|]*)")
 
 
+def added_tokens(tokenizer_json: str) -> tuple[dict[str, int], Callable[[str], list[str]]]:
+    """A tokenizer's added tokens with their ids, and a function that splits text at them and keeps them."""
+    added = json.loads(tokenizer_json).get("added_tokens") or []
+    if any(t["normalized"] or t["single_word"] or re.search(r"\s", t["content"]) for t in added):
+        raise ValueError("added tokens must be matched as they are written, also inside words, and hold no white space")
+    # Of several that begin at one place, the longest counts.
+    longest_first = sorted((re.escape(t["content"]) for t in added), key=len, reverse=True)
+    split = re.compile(f"({'|'.join(longest_first)})").split if added else lambda text: [text]
+    return {t["content"]: t["id"] for t in added}, split
+
+
 class WordEncoder:
     """Encodes words that a tokenizer treats independently, each distinct word once per task.
 
@@ -51,13 +63,7 @@ class WordEncoder:
         self.separates = all(len(self.pieces("a" + mark)) == 2 for mark in MARKS)
         self.folds = self.clean(letters.upper()) == letters
         self.keeps_letters = self.clean(letters) == letters and [p for p, _ in self.pieces(letters)] == [letters]
-        added = json.loads(tokenizer_json).get("added_tokens") or []
-        if any(t["normalized"] or t["single_word"] or re.search(r"\s", t["content"]) for t in added):
-            raise ValueError("added tokens must be matched as they are written, also inside words, and hold no white space")
-        self.added = {t["content"]: t["id"] for t in added}
-        # Of several that begin at one place, the longest counts.
-        longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
-        self.split_added = re.compile(f"({'|'.join(longest_first)})").split if added else lambda word: [word]
+        self.added, self.split_added = added_tokens(tokenizer_json)
         self.parts: dict[str, list[int]] = {}
         self.known: dict[int, int] = {}
         self.lengths = self.starts = self.ids = np.zeros(0, np.int64)

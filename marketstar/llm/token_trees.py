@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketstar.llm.token_files import added_tokens
 from marketstar.session import ship_python_code
 
 TREE_TYPE = "struct<chars: array<int>, tokens: array<int>>"
@@ -73,7 +75,7 @@ class Counter:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.added, self.split_added = added_tokens(tokenizer_json)
         pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.split = (PART_SPLIT if all(len(pieces("a" + mark)) == 2 for mark in MARKS) else SAFE_SPLIT).split
         self.known: dict[str, int] = {}
@@ -82,14 +84,17 @@ class Counter:
     def count(self, texts: list[str]) -> list[int]:
         if len(self.known) > self.most_known:
             self.known.clear()
-        pieces = [self.split(t) for t in texts]
+        pieces = [[p for part in self.split_added(t) for p in ([part] if part in self.added else self.split(part))] for t in texts]
         new = list({p for row in pieces for p in row if p not in self.known})
         self.known.update(zip(new, (len(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
         return [sum(map(self.known.__getitem__, row)) for row in pieces]
 
 
-def edit_text(text: str, chars: list[int], tokens: list[int], at: int, remove: int, insert: str, counter: Counter) -> tuple[str, int]:
-    """Apply one edit to a text and its two trees; returns the new text and how many characters were encoded."""
+def edit_text(text: str, chars: list[int], tokens: list[int], at: int, remove: int, insert: str, counter: Counter, size: int) -> tuple[str, int]:
+    """Apply one edit to a text and its two trees; returns the new text and how many characters were encoded.
+
+    What is encoded is cut into leaves of about ``size`` characters again, so that later edits there stay small.
+    """
     at = min(max(at, 0), len(text))
     end = min(at + max(remove, 0), len(text))
     first, begin = find_leaf(chars, at) if text else (0, 0)
@@ -105,11 +110,16 @@ def edit_text(text: str, chars: list[int], tokens: list[int], at: int, remove: i
         last, last_begin = find_leaf(chars, stop)
         stop = last_begin + chars[last + len(chars) // 2]
     region = new[begin : stop + shift]
-    for leaf in range(first + 1, last + 1):
-        set_leaf(chars, leaf, 0)
-        set_leaf(tokens, leaf, 0)
-    set_leaf(chars, first, len(region))
-    set_leaf(tokens, first, counter.count([region])[0] if region else 0)
+    parts = cut_leaves(region, size)
+    used = [n > 0 for n in chars[len(chars) // 2 :]]
+    for tree, values in ((chars, [len(p) for p in parts]), (tokens, counter.count(parts))):
+        if len(values) <= last - first + 1:
+            for i in range(first, last + 1):
+                set_leaf(tree, i, values[i - first] if i - first < len(values) else 0)
+        else:
+            leaves = tree[len(tree) // 2 :]
+            before, after = (list(compress(leaves[s], used[s])) for s in (slice(first), slice(last + 1, None)))
+            tree[:] = sum_tree(before + values + after)
     return new, len(region)
 
 
@@ -130,7 +140,7 @@ def token_trees(text: Column | str, tokenizer_json: str, leaf_chars: int = 256)
     return F.arrow_udf(build, TREE_TYPE, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()(text)
 
 
-def apply_edits(text: Column | str, trees: Column | str, edits: Column | str, tokenizer_json: str) -> Column:
+def apply_edits(text: Column | str, trees: Column | str, edits: Column | str, tokenizer_json: str, leaf_chars: int = 256) -> Column:
     """Apply a document's edits in order: struct of the new ``text`` and ``trees``, and ``encoded`` characters.
 
     An edit removes ``remove`` characters at ``at`` and inserts ``insert`` there. Positions refer
@@ -146,7 +156,7 @@ def apply_edits(text: Column | str, trees: Column | str, edits: Column | str, to
             for new, state, todo in zip(texts, states, changes):
                 new, chars, tokens, encoded = new.as_py() or "", state["chars"].as_py(), state["tokens"].as_py(), 0
                 for e in todo.as_py() or []:
-                    new, n = edit_text(new, chars, tokens, e["at"] or 0, e["remove"] or 0, e["insert"] or "", counter)
+                    new, n = edit_text(new, chars, tokens, e["at"] or 0, e["remove"] or 0, e["insert"] or "", counter, leaf_chars)
                     encoded += n
                 rows.append({"text": new, "trees": {"chars": chars, "tokens": tokens}, "encoded": encoded})
             trees_type = pa.struct([("chars", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))])

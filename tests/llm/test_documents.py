@@ -136,6 +136,15 @@ def test_capitals_are_judged_among_the_letters_of_any_script(spark):
         assert (row.ledger.n_letters, row.ledger.n_upper) == (len(letters), sum(c.isupper() for c in letters))
 
 
+def test_text_without_spaces_may_have_long_words(spark):
+    # Lines made up for the test, in Chinese and Thai, and one run of Latin letters per line.
+    chinese = "\n".join(f"今天天气很好我们一起去公园散步看花然后回家吃饭{c}" for c in "甲乙丙丁戊己庚辛壬癸子丑")
+    thai = "\n".join(f"วันนี้อากาศดีเราไปเดินเล่นที่สวนสาธารณะด้วยกัน{c}" for c in "กขคงจฉชซญดตถ")
+    latin = "\n".join("abcdefghijklmnopqrstuvwxyz" + c for c in "abcdefghijkl")
+    rows = rule_ledger(spark.createDataFrame(list(enumerate([chinese, thai, latin])), "n int, text string")).withColumn("kept", passes("v2"))
+    assert [r.kept for r in rows.orderBy("n").collect()] == [True, True, False]
+
+
 def test_url_rules_prefer_the_longest(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en", "allow"), (None, "/", "block")], "host string, path string, verdict string")
     urls = {"http://A.net/english?x": "a.net/en", "http://x.a.net/e": "net/", "http://b.net": None, "http://xnet/": None, "no scheme": None, None: None}

@@ -42,13 +42,12 @@ def test_token_files_hold_the_tokenizer_ids(spark, tmp_path):
 
 def test_edited_counts_equal_a_new_count(spark):
     rng = np.random.default_rng(5)
-    edits = [[(int(rng.integers(-5, 400)), int(rng.integers(0, 40)), str(rng.choice(["", " ", "new words ", "\n\n", "x"]))) for _ in range(8)] for _ in range(60)]
-    rows = [(TEXTS[i % len(TEXTS)], e) for i, e in enumerate(edits)] + [("some text", None)]
+    edits = [[(int(rng.integers(-5, 400)), int(rng.integers(0, 40)), str(rng.choice(["", " ", "new words ", "\n\n", "x", "<|endoftext|>", "<|end", "oftext|>"]))) for _ in range(8)] for _ in range(60)]
+    rows = [(TEXTS[i % len(TEXTS)], e) for i, e in enumerate(edits)] + [("some text", None), ("a <|endoftext|> b", None), ("a<|endof|>b", [(6, 3, "oftext")])]
     docs = spark.createDataFrame(rows, "text string, edits array<struct<at: int, remove: int, insert: string>>")
     json = tokenizer_file("byte_bpe_50k.json")
-    counted = docs.withColumn("trees", token_trees("text", json, leaf_chars=16)).withColumn("after", apply_edits("text", "trees", "edits", json))
+    counted = docs.withColumn("trees", token_trees("text", json, leaf_chars=16)).withColumn("after", apply_edits("text", "trees", "edits", json, leaf_chars=16))
     whole = tokenizer("byte_bpe_50k.json")
-    whole.encode_special_tokens = True
     encode = whole.encode
     for row in counted.collect():
         text = row.text or ""
@@ -60,6 +59,16 @@ def test_edited_counts_equal_a_new_count(spark):
         assert row.after.trees.chars[1] == len(text)
 
 
+def test_edits_at_one_place_stay_small(spark):
+    # Ninety words are put in at one place, one by one; a leaf has 16 characters or a little more.
+    edits = [(100, 0, f" word{i}") for i in range(90)]
+    docs = spark.createDataFrame([("plain text " * 100, edits)], "text string, edits array<struct<at: int, remove: int, insert: string>>")
+    json = tokenizer_file("byte_bpe_50k.json")
+    after = docs.select(apply_edits("text", token_trees("text", json, leaf_chars=16), "edits", json, leaf_chars=16).alias("a")).first().a
+    assert after.trees.tokens[1] == len(tokenizer("byte_bpe_50k.json").encode(after.text).ids)
+    assert after.encoded < 90 * 70
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     large = "WARC/1.1\r\n\r\né" * 400
     pages = [(1, "http://a/", large), (2, None, large), (3, "http://b/\r\nX: y", "small"), (4, "", None), (5, "u", "small"), (6, "v", "ü" * 5000)]
