@@ -76,7 +76,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: s
     """
     added = ["host", "path", "rule", "verdict"]
     placed = pages.withColumns({"host": url_host(url), "path": url_path(url)}).drop("rule", "verdict")
-    judged = judge_locations(placed, rules)
+    # Written down first, so that Spark sees how the rows of a frequent url pile up, and splits them.
+    judged = stored(judge_locations(placed, rules), "judged-locations")
     kept = [c for c in pages.columns if c not in added]
     return placed.join(judged, ["host", "path"], "left").select(*kept, *added[:3], F.coalesce("verdict", F.lit(default)).alias("verdict"))
 

@@ -20,7 +20,7 @@ BASE = " ".join(f"word{i}" for i in range(120))
 TEXTS = [
     (1, BASE), (2, BASE), (3, BASE.replace("word60 ", "Other ")), (4, BASE.upper()), (5, None), (6, ""), (7, " \n\t"), (8, "two words"),
     (9, "Two words"), (10, " ".join(f"x{i}" for i in range(40)) + " " + BASE[400:900]), (11, "é ß ŭ " * 300), (12, "one\none\none\n" * 400),
-]
+]
 
 
 def documents(spark, rows=TEXTS):
