@@ -19,9 +19,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are similar to each other, keep the one with the smallest id."""
-    groups = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_semi")
+    """Of documents that are similar to each other, keep the one with the smallest id, and of rows that repeat an id one."""
+    groups = similar_documents(docs).where("doc_id = component_id").groupBy("doc_id").agg((F.count("*") > 1).alias("repeated"))
+    groups = stored(groups, "kept-documents")
+    # Only the texts of repeated ids are brought together; most often there are none.
+    once = docs.join(groups.where("not repeated"), "doc_id", "left_semi")
+    return once.union(docs.join(groups.where("repeated"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
