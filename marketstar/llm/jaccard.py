@@ -25,8 +25,9 @@ from marketstar.llm.words import shingles, word_runs
 from marketstar.session import ship_python_code
 
 # Shingle counts are kept per hash bucket. They only order shingles by rarity: any order
-# gives the same links, a good one gives few candidates.
-COUNT_BUCKETS = 1 << 18
+# gives the same links, a good one gives few candidates. So a byte per bucket is enough.
+COUNT_BUCKETS = 1 << 22
+BLOCK = 1 << 16  # buckets whose counts travel together
 
 
 def _bucket_counts(size: int):
@@ -37,19 +38,31 @@ def _bucket_counts(size: int):
                 for a, b in zip(run.rows, run.rows[1:]):
                     buckets = shingles(run.hashes[a:b], size) % np.uint64(COUNT_BUCKETS)
                     np.add.at(total, buckets.astype(np.int64), 1)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
+        blocks = np.minimum(total, 255).astype(np.uint8).reshape(-1, BLOCK)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([blocks[i].tobytes() for i in used], pa.binary())], names=["block", "counts"])
 
     return count
 
 
+def _sum_counts(batches):
+    """Per block, a byte for each bucket that grows with the logarithm of its count over all tasks."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            total[block] = total.get(block, 0) + np.frombuffer(counts.as_buffer(), np.uint8).astype(np.int64)
+    coded = [np.minimum(12 * np.log2(n + 1), 255).astype(np.uint8).tobytes() for n in total.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(coded, pa.binary())], names=["block", "counts"])
+
+
 def shingle_rarity(docs: DataFrame, text: str, size: int) -> np.ndarray:
-    """How many shingles of all documents fall into each hash bucket."""
-    rows = docs.select(text).mapInArrow(_bucket_counts(size), "bucket bigint, n bigint")
-    found = rows.groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(COUNT_BUCKETS, np.int64)
-    counts[found["bucket"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return counts
+    """How common the shingles of each hash bucket are among all documents, from 0 to 255."""
+    kind = "block bigint, counts binary"
+    found = docs.select(text).mapInArrow(_bucket_counts(size), kind).repartition("block").mapInArrow(_sum_counts, kind)
+    rarity = np.zeros((COUNT_BUCKETS // BLOCK, BLOCK), np.uint8)
+    for block, counts in found.collect():
+        rarity[block] = np.frombuffer(counts, np.uint8)
+    return rarity.reshape(-1)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
