@@ -30,7 +30,6 @@ from marketstar.session import ship_python_code, work_dir
 
 END_ID = 1
 MARKS = ".,!?*$%&#|"
-PLAIN_WORD = re.compile(r"([^\W\d_]+)([.,!?*$%&#|]*)")
 
 
 def added_tokens(tokenizer_json: str) -> tuple[dict[str, int], Callable[[str], list[str]]]:
@@ -64,6 +63,7 @@ class WordEncoder:
         self.folds = self.clean(letters.upper()) == letters
         self.keeps_letters = self.clean(letters) == letters and [p for p, _ in self.pieces(letters)] == [letters]
         self.added, self.split_added = added_tokens(tokenizer_json)
+        self.added_begin = {content[0] for content in self.added}
         self.parts: dict[str, list[int]] = {}
         self.known: dict[int, int] = {}
         self.lengths = self.starts = self.ids = np.zeros(0, np.int64)
@@ -77,13 +77,13 @@ class WordEncoder:
         return ids
 
     def word_ids(self, word: str) -> list[int]:
-        pieces = self.split_added(word)
+        pieces = self.split_added(word) if not self.added_begin.isdisjoint(word) else [word]
         if len(pieces) > 1:
             return [i for p in pieces if p for i in ([self.added[p]] if p in self.added else self.part_ids(p))]
-        plain = PLAIN_WORD.fullmatch(word) if self.separates else None
-        if not plain:
+        letters = word.rstrip(MARKS)
+        if not self.separates or not letters.isalpha():
             return self.part_ids(word)
-        letters, marks = plain.groups()
+        marks = word[len(letters) :]
         if self.folds and letters.isascii():
             letters = letters.lower()
         return self.part_ids(letters) + self.part_ids(marks) if marks else self.part_ids(letters)
@@ -91,7 +91,7 @@ class WordEncoder:
     def encode(self, run: WordRun) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a run of texts, and where each text's ids begin (one more entry for the end)."""
         hashes, first, which = np.unique(run.hashes, return_index=True, return_inverse=True)
-        places = np.fromiter((self.known.get(h, -1) for h in hashes.tolist()), np.int64, len(hashes))
+        places = np.array(list(map(self.known.get, hashes.tolist(), itertools.repeat(-1))), np.int64)
         new = np.flatnonzero(places < 0)
         if len(new):
             words = [run.data[run.starts[i] : run.ends[i]].tobytes().decode("utf-8", "replace") for i in first[new]]
