@@ -37,6 +37,14 @@ def read_table(spark: SparkSession, dataset_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{dataset_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_files(dataset_dir: str, name: str) -> str:
+    """Path of ``<dataset_dir>/<name>.parquet`` for streams, be it one file or a folder of part files.
+
+    A stream takes a plain path for a folder, so the path is written as a pattern that only the table fits.
+    """
+    return f"{dataset_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def csv_reader(spark: SparkSession, entity: str | Entity, multi_line: bool = False):
     """A CSV reader bound to the entity's schema.
 

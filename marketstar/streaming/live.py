@@ -20,6 +20,7 @@ from marketstar.plans.result_sql import accepted as accepted_sql
 from marketstar.plans.result_sql import is_object
 from marketstar.schemas import CUSTOMERS, ORDER_TOPIC, PAYMENT_TOPIC, TOPIC_LOG_TABLE
 from marketstar.session import work_dir
+from marketstar.sources.exports import table_files
 from marketstar.sources.topics import subscribe_records
 from marketstar.streaming.runner import batch_writer, latest_batch, latest_rows, start
 
@@ -76,9 +77,7 @@ def share_customers_by_city(
 def run_live_customer_share_by_city(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Stream the customer export into the live share report; returns its latest table."""
     root = work_dir(spark, "live-customer-share")
-    stream = (
-        spark.readStream.schema(CUSTOMERS).option("pathGlobFilter", "market_customers.parquet").parquet(dataset_dir)
-    )
+    stream = spark.readStream.schema(CUSTOMERS).parquet(table_files(dataset_dir, "market_customers"))
     share_customers_by_city(stream, f"{root}/report", f"{root}/checkpoint", every=None)
     return latest_batch(spark, f"{root}/report")
 
