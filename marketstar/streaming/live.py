@@ -43,7 +43,7 @@ def count_payment_types(records: DataFrame, target: str, checkpoint: str, every:
 def run_live_payment_type_counts(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Drain topic order_payment into the live count report; returns its latest table."""
     root = work_dir(spark, "live-payment-types")
-    stream = subscribe_records(spark, dataset_dir, [PAYMENT_TOPIC], glob=f"{TOPIC_LOG_TABLE}.parquet")
+    stream = subscribe_records(spark, table_files(dataset_dir, TOPIC_LOG_TABLE), [PAYMENT_TOPIC])
     count_payment_types(stream, f"{root}/report", f"{root}/checkpoint", every=None)
     return latest_batch(spark, f"{root}/report")
 
