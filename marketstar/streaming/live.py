@@ -112,7 +112,7 @@ def count_orders_per_hour(records: DataFrame, target: str, checkpoint: str, ever
 def run_orders_per_hour_stream(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Drain topic order into the per-hour order counts; returns the current count per hour."""
     root = work_dir(spark, "orders-per-hour")
-    stream = subscribe_records(spark, dataset_dir, [ORDER_TOPIC], glob=f"{TOPIC_LOG_TABLE}.parquet")
+    stream = subscribe_records(spark, table_files(dataset_dir, TOPIC_LOG_TABLE), [ORDER_TOPIC])
     count_orders_per_hour(stream, f"{root}/report", f"{root}/checkpoint", every=None)
     return latest_rows(spark, f"{root}/report", ["window_start"], ["orders"])
 

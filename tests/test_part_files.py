@@ -12,6 +12,7 @@ from tests.support import TABLES, assert_matches_sql
 QUERIES = [
     (live.run_live_customer_share_by_city, live.LIVE_CUSTOMER_SHARE_BY_CITY_SQL),
     (live.run_live_payment_type_counts, live.LIVE_PAYMENT_TYPE_COUNTS_SQL),
+    (live.run_orders_per_hour_stream, live.ORDERS_PER_HOUR_STREAM_SQL),
 ]
 
 
