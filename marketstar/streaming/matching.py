@@ -16,6 +16,7 @@ from marketstar.operators.messages import accepted, classify
 from marketstar.plans.result_sql import accepted as accepted_sql
 from marketstar.schemas import ORDER_TOPIC, PAYMENT_TOPIC, TOPIC_LOG_TABLE
 from marketstar.session import work_dir
+from marketstar.sources.exports import table_files
 from marketstar.sources.topics import subscribe_records
 from marketstar.streaming.ingest import PAYMENT_SEQUENTIAL_SQL, PAYMENT_VALUE_SQL, exact_int, exact_money
 from marketstar.streaming.runner import batch_writer, best_rows, compact_changes, start
@@ -93,7 +94,7 @@ def payment_matches(spark: SparkSession, root: str) -> DataFrame:
 def run_live_payment_match(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Drain both topics of a dataset folder and return the payments with their orders."""
     root = work_dir(spark, "payment-match")
-    stream = subscribe_records(spark, dataset_dir, [ORDER_TOPIC, PAYMENT_TOPIC], glob=f"{TOPIC_LOG_TABLE}.parquet")
+    stream = subscribe_records(spark, table_files(dataset_dir, TOPIC_LOG_TABLE), [ORDER_TOPIC, PAYMENT_TOPIC])
     match_payments(stream, root, every=None)
     return payment_matches(spark, root)
 

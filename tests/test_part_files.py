@@ -13,6 +13,7 @@ QUERIES = [
     (live.run_live_customer_share_by_city, live.LIVE_CUSTOMER_SHARE_BY_CITY_SQL),
     (live.run_live_payment_type_counts, live.LIVE_PAYMENT_TYPE_COUNTS_SQL),
     (live.run_orders_per_hour_stream, live.ORDERS_PER_HOUR_STREAM_SQL),
+    (matching.run_live_payment_match, matching.LIVE_PAYMENT_MATCH_SQL),
 ]
 
 
