@@ -14,6 +14,8 @@ QUERIES = [
     (live.run_live_payment_type_counts, live.LIVE_PAYMENT_TYPE_COUNTS_SQL),
     (live.run_orders_per_hour_stream, live.ORDERS_PER_HOUR_STREAM_SQL),
     (matching.run_live_payment_match, matching.LIVE_PAYMENT_MATCH_SQL),
+    (state.run_order_state_upsert, state.ORDER_STATE_UPSERT_SQL),
+    (state.run_live_order_status_counts, state.LIVE_ORDER_STATUS_COUNTS_SQL),
 ]
 
 
