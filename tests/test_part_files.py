@@ -17,6 +17,7 @@ QUERIES = [
     (state.run_order_state_upsert, state.ORDER_STATE_UPSERT_SQL),
     (state.run_live_order_status_counts, state.LIVE_ORDER_STATUS_COUNTS_SQL),
     (documents.run_export_message_differences, documents.EXPORT_MESSAGE_DIFFERENCES_SQL),
+    (state.run_order_export_merge, state.ORDER_EXPORT_MERGE_SQL),
 ]
 
 
