@@ -18,6 +18,7 @@ QUERIES = [
     (state.run_live_order_status_counts, state.LIVE_ORDER_STATUS_COUNTS_SQL),
     (documents.run_export_message_differences, documents.EXPORT_MESSAGE_DIFFERENCES_SQL),
     (state.run_order_export_merge, state.ORDER_EXPORT_MERGE_SQL),
+    (state.run_publish_order_changes, state.PUBLISH_ORDER_CHANGES_SQL),
 ]
 
 
