@@ -19,6 +19,7 @@ QUERIES = [
     (documents.run_export_message_differences, documents.EXPORT_MESSAGE_DIFFERENCES_SQL),
     (state.run_order_export_merge, state.ORDER_EXPORT_MERGE_SQL),
     (state.run_publish_order_changes, state.PUBLISH_ORDER_CHANGES_SQL),
+    (refresh.run_refresh_order_fact, refresh.REFRESH_ORDER_FACT_SQL),
 ]
 
 
