@@ -16,6 +16,7 @@ from marketstar.plans.result_sql import accepted as accepted_sql
 from marketstar.plans.result_sql import strict_ts
 from marketstar.schemas import ORDER_DATE_FIELDS, ORDER_TOPIC, TOPIC_LOG_TABLE
 from marketstar.session import work_dir
+from marketstar.sources.exports import table_files
 from marketstar.sources.topics import subscribe_records
 from marketstar.streaming.runner import batch_writer, best_rows, compact_changes, start
 from marketstar.streaming.state import MEMBERS_SQL, RANK, order_candidates
@@ -54,7 +55,7 @@ def status_history(spark: SparkSession, root: str) -> DataFrame:
 def run_order_status_history(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Drain topic order into a fresh history and return it."""
     root = work_dir(spark, "order-history")
-    keep_status_history(subscribe_records(spark, dataset_dir, [ORDER_TOPIC], glob=f"{TOPIC_LOG_TABLE}.parquet"), root, every=None)
+    keep_status_history(subscribe_records(spark, table_files(dataset_dir, TOPIC_LOG_TABLE), [ORDER_TOPIC]), root, every=None)
     return status_history(spark, root)
 
 

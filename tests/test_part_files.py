@@ -20,6 +20,7 @@ QUERIES = [
     (state.run_order_export_merge, state.ORDER_EXPORT_MERGE_SQL),
     (state.run_publish_order_changes, state.PUBLISH_ORDER_CHANGES_SQL),
     (refresh.run_refresh_order_fact, refresh.REFRESH_ORDER_FACT_SQL),
+    (history.run_order_status_history, history.ORDER_STATUS_HISTORY_SQL),
 ]
 
 
