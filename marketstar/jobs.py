@@ -34,7 +34,7 @@ from marketstar.plans.reports import run_customer_share_by_city, run_payment_typ
 from marketstar.plans.star import run_build_star_warehouse
 from marketstar.schemas import ORDER_TOPIC, TOPIC_LOG_TABLE
 from marketstar.session import build_session, work_dir
-from marketstar.sources.exports import read_export
+from marketstar.sources.exports import read_export, table_files
 from marketstar.sources.topics import read_published, subscribe_kafka, subscribe_records
 from marketstar.streaming.ingest import STORED_ORDER_FIELDS, ingest_orders, read_accepted
 from marketstar.streaming.publish import publish_landed_orders
@@ -169,7 +169,7 @@ def ingest(
 def ingest_order_stream(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Drain the order topic of a dataset folder through the ingest entry point."""
     root = work_dir(spark, "order-ingest")
-    ingest(spark, dataset_dir, root, every=None, glob=f"{TOPIC_LOG_TABLE}.parquet")
+    ingest(spark, table_files(dataset_dir, TOPIC_LOG_TABLE), root, every=None)
     schema = ", ".join(f"{f} string" for f in ["outcome", *STORED_ORDER_FIELDS])
     return read_accepted(spark, f"{root}/store", STORED_ORDER_FIELDS, schema)
 

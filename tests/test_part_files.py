@@ -21,6 +21,9 @@ QUERIES = [
     (state.run_publish_order_changes, state.PUBLISH_ORDER_CHANGES_SQL),
     (refresh.run_refresh_order_fact, refresh.REFRESH_ORDER_FACT_SQL),
     (history.run_order_status_history, history.ORDER_STATUS_HISTORY_SQL),
+    (ingest.run_order_message_dedup, ingest.ORDER_MESSAGE_DEDUP_SQL),
+    (jobs.ingest_order_stream, ingest.INGEST_ORDER_STREAM_SQL),
+    (ingest.run_ingest_payment_stream, ingest.INGEST_PAYMENT_STREAM_SQL),
 ]
 
 
