@@ -24,6 +24,7 @@ QUERIES = [
     (ingest.run_order_message_dedup, ingest.ORDER_MESSAGE_DEDUP_SQL),
     (jobs.ingest_order_stream, ingest.INGEST_ORDER_STREAM_SQL),
     (ingest.run_ingest_payment_stream, ingest.INGEST_PAYMENT_STREAM_SQL),
+    (ingest.run_stream_star_enrich, ingest.STREAM_STAR_ENRICH_SQL),
 ]
 
 
