@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketstar.plans.refresh import REFRESH_ORDER_FACT_SQL, refresh_order_fact, run_refresh_order_fact
 from marketstar.sources.exports import read_export
 from marketstar.sources.store import overwrite_table, read_table_at
+from marketstar.sources import versions
 from marketstar.sources.versions import COMMITS, DATA, replace_rows_of_keys
 from marketstar.streaming.state import run_order_export_merge
 from tests.support import assert_matches_sql
@@ -75,3 +76,22 @@ def test_refreshed_fact_equals_one_built_anew(spark, odd_dir, duck_odd, tmp_path
     assert {(r.order_status, r.order_approved_at) for r in now.where(F.col("order_id") == some).collect()} == {("returned", None)}
     same = lambda df: df.where(F.col("order_id") != some)
     assert same(now).exceptAll(same(fact)).count() == 0
+
+
+def test_rows_dealt_by_key_are_written_without_a_shuffle(spark, tmp_path):
+    path, rows = f"{tmp_path}/t", spark.range(100).selectExpr("cast(id as string) AS k", "id AS n")
+    overwrite_table(rows.limit(0), path, key="k")
+    replace_rows_of_keys(rows.repartition(8, "k"), path, rows.select("k"), dealt=True)
+    folders = [f for f in (tmp_path / "t" / DATA).rglob("table_part=*") if f.is_dir()]
+    assert len(folders) == 8 and all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
+    assert {(r.k, r.n) for r in versions.rows_of_keys(spark, path, rows.where("n < 5").select("k")).collect()} == {(str(i), i) for i in range(5)}
+
+
+def test_parts_of_older_tables_are_still_found(spark, tmp_path):
+    path, rows = f"{tmp_path}/t", spark.range(100).selectExpr("cast(id as string) AS k", "id AS n")
+    state = {"schema": rows.schema.jsonValue(), "key": "k", "parts": 8}
+    versions._commit(spark, path, 1, {**state, "folders": versions._write(rows, path, state)})
+    keys = rows.where("n = 7").select("k")
+    replace_rows_of_keys(keys.selectExpr("k", "-1L AS n"), path, keys)
+    assert {(r.k, r.n) for r in versions.rows_of_keys(spark, path, keys).collect()} == {("7", -1)}
+    assert read_table_at(spark, path).count() == 100
