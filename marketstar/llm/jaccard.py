@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.llm.components import connected_components
-from marketstar.llm.tables import broadcast_if_fits, read_documents, stored
+from marketstar.llm.tables import broadcast_if_fits, read_documents, stored, stored_result
 from marketstar.llm.words import shingles, word_runs
 from marketstar.session import ship_python_code
 
@@ -174,7 +174,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     candidates = met.select(F.col("x.id").alias("a"), F.col("h.id").alias("b")).union(
         followers.select("id", "leader")
     )
-    links = stored(_verified(candidates, docs, profiles, size, percent), "links")
+    links = stored_result("links", _verified, candidates, docs, profiles, size, percent)
     parts = connected_components(links)
 
     # Second join: members that share a prefix shingle across components.

@@ -97,7 +97,8 @@ def fit(texts: DataFrame, sweeps: int = 8, burn_in: int = 3) -> Model:
     """
     ship_python_code()
     pairs = texts.mapInArrow(_count_pairs, "context bigint, word bigint, n bigint").groupBy("context", "word").agg(F.sum("n").alias("n"))
-    pairs = stored(pairs, "pairs")
+    all_pairs = Latest("pairs")
+    pairs = all_pairs.store(pairs)
     once = F.count_if(F.col("n") == 1)
     # Every word is followed by another or by the end, so its count is also that of its restaurant's customers.
     words = pairs.groupBy("word").agg(F.sum("n").alias("n"), once.alias("above_once"), F.count("*").alias("above"))
@@ -142,7 +143,7 @@ def fit(texts: DataFrame, sweeps: int = 8, burn_in: int = 3) -> Model:
     seen = seen.join(words.select("word", "n", "parent"), "word")
     seen = seen.join(words.select(F.col("word").alias("context"), F.col("n").alias("customers"), "spread"), "context")
     p = (F.col("times") - DISCOUNT * F.col("tables")) / (STRENGTH + F.col("customers")) + _mean_product(F.col("spread"), F.col("parent"), len(new_word))
-    return Model(stored(seen.select("context", "word", p.alias("p"), "n"), "chances"), words, tokens, types, new_word)
+    return Model(all_pairs.store(seen.select("context", "word", p.alias("p"), "n")), words, tokens, types, new_word)
 
 
 def _mean_product(a: Column, b: Column, n: int) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketstar.llm.tables import read_documents, stored
+from marketstar.llm.tables import read_documents, stored, stored_result
 from marketstar.llm.words import WORD_PATTERN
 
 DOCS_PER_CHUNK = 10_000
@@ -144,8 +144,12 @@ def mixed_documents(docs: DataFrame, weights: list[float], **options) -> DataFra
     of which nothing is taken is left out. Expects columns ``doc_id``, ``source`` and
     ``text``; ``n_chars`` is brought up to date where it exists. Ids should be unique.
     """
-    _, mix = mix_sources(place_documents(docs, "doc_id", "source", "text"), weights, **options)
-    parts = stored(mix.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("shard", "slot", "skip", "taken"))).alias("mix_parts")), "parts")
+
+    def drawn() -> DataFrame:
+        _, mix = mix_sources(place_documents(docs, "doc_id", "source", "text"), weights, **options)
+        return mix.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("shard", "slot", "skip", "taken"))).alias("mix_parts"))
+
+    parts = stored_result("parts", drawn)
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     # The words go through a one-element array, so that they are split once and not per part.
     pieces = F.transform(F.array(words), lambda w: F.transform("mix_parts", lambda p: F.array_join(F.slice(w, p["skip"] + 1, p["taken"]), "")))
