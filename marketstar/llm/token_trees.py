@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import re
+import string
+from collections.abc import Iterable, Iterator
 from itertools import compress
 
 import pyarrow as pa
@@ -26,6 +28,8 @@ SAFE_SPLIT = re.compile(r"(?<=\S)(?=[ \n])")
 # Most tokenizers also begin a new token where marks follow letters.
 MARKS = ".,!?*$%&#|"
 PART_SPLIT = re.compile(r"(?<=\S)(?=[ \n])|(?<=[^\W\d_])(?=[.,!?*$%&#|])")
+# Stands for the count of a word that cannot be counted alone; no text has as many tokens.
+SPANS = -(1 << 40)
 
 
 def cut_leaves(text: str, size: int) -> list[str]:
@@ -75,20 +79,65 @@ class Counter:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.added, self.split_added = added_tokens(tokenizer_json)
         pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        self.split = (PART_SPLIT if all(len(pieces("a" + mark)) == 2 for mark in MARKS) else SAFE_SPLIT).split
+        separates = all(len(pieces("a" + mark)) == 2 for mark in MARKS)
+        self.split = (PART_SPLIT if separates else SAFE_SPLIT).split
+        # How the model spells the space before a word, if a space and plain letters reach it as one piece.
+        letters = string.ascii_letters
+        spaced = [p for p, _ in pieces(" " + letters)]
+        as_one = separates and len(spaced) == 1 and spaced[0].endswith(letters) and not self.tokenizer.normalizer
+        in_words = any(all(c.isalpha() or c in MARKS for c in added) for added in self.added)
+        self.space = spaced[0].removesuffix(letters) if as_one and not in_words else None
         self.known: dict[str, int] = {}
+        self.after_space: dict[str, int] = {}
         self.most_known = most_known
 
-    def count(self, texts: list[str]) -> list[int]:
-        if len(self.known) > self.most_known:
-            self.known.clear()
+    def encode(self, texts: Iterable[str]) -> Iterator[tuple[str, int]]:
+        texts = list(texts)
+        return zip(texts, (len(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+
+    def count_pieces(self, texts: list[str]) -> list[int]:
+        """Tokens of each text, cut at every place that no token spans."""
         pieces = [[p for part in self.split_added(t) for p in ([part] if part in self.added else self.split(part))] for t in texts]
-        new = list({p for row in pieces for p in row if p not in self.known})
-        self.known.update(zip(new, (len(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        self.known.update(self.encode({p for row in pieces for p in row if p not in self.known}))
         return [sum(map(self.known.__getitem__, row)) for row in pieces]
 
+    def learn(self, words: set[str]) -> None:
+        """Count words that follow a space, together with that space."""
+        known = self.after_space
+        if self.space is not None:
+            # Letters with marks after them are counted as two parts.
+            parts = [(w, letters) for w in words if (letters := w.rstrip(MARKS)).isalpha()]
+            new = {letters for _, letters in parts if letters not in known}
+            known.update((w, len(self.model.tokenize(self.space + w))) for w in new if w.isascii())
+            known.update((w[1:], n) for w, n in self.encode(" " + w for w in new if not w.isascii()))
+            marked = [(w, letters, w[len(letters) :]) for w, letters in parts if w != letters]
+            self.known.update(self.encode({marks for *_, marks in marked if marks not in self.known}))
+            known.update((w, known[letters] + self.known[marks]) for w, letters, marks in marked)
+        rest = [w for w in words if w not in known]
+        known.update(zip(rest, self.count_pieces([" " + w for w in rest])))
+        # A token may span a space that follows other white space, so such texts are not cut there.
+        known.update((w, SPANS) for w in rest if not w or w[-1].isspace())
+
+    def count(self, texts: list[str]) -> list[int]:
+        if len(self.known) + len(self.after_space) > self.most_known:
+            self.known.clear()
+            self.after_space.clear()
+        rows = [t.split(" ") for t in texts]
+        heads = [row.pop(0) for row in rows]
+        self.learn({w for row in rows for w in row if w not in self.after_space})
+        counts = [sum(map(self.after_space.__getitem__, row)) for row in rows]
+        # Most texts begin with a space and have nothing before it.
+        begun = [i for i, head in enumerate(heads) if head]
+        for i, n in zip(begun, self.count_pieces([heads[i] for i in begun])):
+            counts[i] += SPANS if heads[i][-1].isspace() else n
+        whole = [i for i, n in enumerate(counts) if n < 0]
+        for i, n in zip(whole, self.count_pieces([texts[i] for i in whole])):
+            counts[i] = n
+        return counts
+
 
 def edit_text(text: str, chars: list[int], tokens: list[int], at: int, remove: int, insert: str, counter: Counter, size: int) -> tuple[str, int]:
     """Apply one edit to a text and its two trees; returns the new text and how many characters were encoded.

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from marketstar.llm.language_model import fit, score_texts
 from marketstar.llm.token_files import pack, read_token_files, tokenizer_file, unpack, write_token_files
-from marketstar.llm.token_trees import apply_edits, token_trees
+from marketstar.llm.token_trees import Counter, apply_edits, token_trees
 from marketstar.llm.warc import read_warc, write_warc
 
 TEXTS = ["Plain words, it's fine!", None, "", "  spaces\n\n and\ttabs ", "Ünïcode ﬁ é <|endoftext|> 12345 a.b...c", "long text " * 3000, "x"]
@@ -59,6 +59,29 @@ def test_edited_counts_equal_a_new_count(spark):
         assert row.after.trees.chars[1] == len(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_counts_equal_those_of_whole_texts(name):
+    # Made-up texts of words, marks and white space in any order.
+    rng, parts = np.random.default_rng(3), [" ", " ", " ", "  ", " \n", "\n", "\t", "\xa0", "\r", "a", "the", "Word", "é", "中", "'s", "12", ",", ".", "|", "_", "<", "<|endoftext|>"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 14))) for _ in range(3000)]
+    assert Counter(tokenizer_file(name)).count(texts) == [len(e.ids) for e in tokenizer(name).encode_batch(texts, add_special_tokens=False)]
+
+
+def test_plain_words_need_the_model_only():
+    counter, encoded = Counter(tokenizer_file("byte_bpe_50k.json")), []
+    whole = counter.tokenizer
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    counter.tokenizer = Recorder()
+    text = " plain words, and more words."
+    assert counter.count([text]) == [len(whole.encode(text).ids)]
+    assert sorted(encoded) == [",", "."]
+
+
 def test_edits_at_one_place_stay_small(spark):
     # Ninety words are put in at one place, one by one; a leaf has 16 characters or a little more.
     edits = [(100, 0, f" word{i}") for i in range(90)]
