@@ -12,11 +12,11 @@ one pass and read without anything else.
 
 from __future__ import annotations
 
-import itertools
 import json
 import os
 import re
 import string
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -49,6 +49,9 @@ class WordEncoder:
     Where the tokenizer also separates letters from the marks after them, or ignores case,
     the forms of a word share one encoding. The tokenizer's added tokens, such as the end of a
     text, keep their own ids wherever a text spells them out.
+
+    A task may meet millions of distinct words, so what is known of them is kept in arrays and
+    byte strings instead of lists of numbers.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -64,22 +67,24 @@ class WordEncoder:
         self.keeps_letters = self.clean(letters) == letters and [p for p, _ in self.pieces(letters)] == [letters]
         self.added, self.split_added = added_tokens(tokenizer_json)
         self.added_begin = {content[0] for content in self.added}
-        self.parts: dict[str, list[int]] = {}
-        self.known: dict[int, int] = {}
-        self.lengths = self.starts = self.ids = np.zeros(0, np.int64)
+        self.parts: dict[str, bytes] = {}
+        # Sorted hashes of the known words, and the place of each in ``lengths`` and ``starts``.
+        self.known, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.lengths, self.starts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
-    def part_ids(self, part: str) -> list[int]:
+    def part_ids(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
             whole = self.keeps_letters and part.isascii() and part.islower() and part.isalpha()
             pieces = [part] if whole else [p for p, _ in self.pieces(self.clean(part))]
-            ids = self.parts[part] = [token.id for p in pieces for token in self.model.tokenize(p)]
+            ids = self.parts[part] = array("i", [token.id for p in pieces for token in self.model.tokenize(p)]).tobytes()
         return ids
 
-    def word_ids(self, word: str) -> list[int]:
+    def word_ids(self, word: str) -> bytes:
+        """The word's ids, four bytes each."""
         pieces = self.split_added(word) if not self.added_begin.isdisjoint(word) else [word]
         if len(pieces) > 1:
-            return [i for p in pieces if p for i in ([self.added[p]] if p in self.added else self.part_ids(p))]
+            return b"".join(array("i", [self.added[p]]).tobytes() if p in self.added else self.part_ids(p) for p in pieces if p)
         letters = word.rstrip(MARKS)
         if not self.separates or not letters.isalpha():
             return self.part_ids(word)
@@ -91,18 +96,18 @@ class WordEncoder:
     def encode(self, run: WordRun) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a run of texts, and where each text's ids begin (one more entry for the end)."""
         hashes, first, which = np.unique(run.hashes, return_index=True, return_inverse=True)
-        places = np.array(list(map(self.known.get, hashes.tolist(), itertools.repeat(-1))), np.int64)
-        new = np.flatnonzero(places < 0)
+        at = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != hashes) if len(self.known) else np.arange(len(hashes))
         if len(new):
             words = [run.data[run.starts[i] : run.ends[i]].tobytes().decode("utf-8", "replace") for i in first[new]]
             found = [self.word_ids(w) for w in words]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            places[new] = len(self.lengths) + np.arange(len(new))
-            self.known.update(zip(hashes[new].tolist(), places[new].tolist()))
+            lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            self.places = np.insert(self.places, at[new], len(self.lengths) + np.arange(len(new)))
+            self.known = np.insert(self.known, at[new], hashes[new])
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(found), np.int64, lengths.sum())])
-        word = places[which]
+            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.int32)])
+        word = self.places[np.searchsorted(self.known, hashes)][which]
         ends = np.concatenate([[0], np.cumsum(self.lengths[word])])
         shift = np.repeat(self.starts[word] - ends[:-1], self.lengths[word])
         return self.ids[shift + np.arange(ends[-1])], ends[run.rows]

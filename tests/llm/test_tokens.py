@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketstar.llm.language_model import fit, score_texts
-from marketstar.llm.token_files import pack, read_token_files, tokenizer_file, unpack, write_token_files
+from marketstar.llm.token_files import WordEncoder, pack, read_token_files, tokenizer_file, unpack, write_token_files
 from marketstar.llm.token_trees import Counter, apply_edits, token_trees
 from marketstar.llm.warc import read_warc, write_warc
+from marketstar.llm.words import word_runs
 
 TEXTS = ["Plain words, it's fine!", None, "", "  spaces\n\n and\ttabs ", "Ünïcode ﬁ é <|endoftext|> 12345 a.b...c", "long text " * 3000, "x"]
 
@@ -59,6 +62,21 @@ def test_edited_counts_equal_a_new_count(spark):
         assert row.after.trees.chars[1] == len(text)
 
 
+def test_known_words_take_little_memory():
+    # Made-up words of 8 letters, each of them once.
+    letters = np.random.default_rng(4).integers(97, 123, (60_000, 8)).astype(np.uint8)
+    texts = pa.array([" ".join(row.tobytes().decode() for row in part) for part in np.split(letters, 10)])
+    encoder = WordEncoder(tokenizer_file("word_bpe_49k.json"))
+    tracemalloc.start()
+    try:
+        for run in word_runs(texts, lower=False):
+            encoder.encode(run)
+        del run
+        assert tracemalloc.get_traced_memory()[0] < 60_000 * 320
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_counts_equal_those_of_whole_texts(name):
     # Made-up texts of words, marks and white space in any order.
