@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tracemalloc
+from collections import Counter as Counts
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marketstar.llm import language_model
 from marketstar.llm.language_model import fit, score_texts
 from marketstar.llm.token_files import WordEncoder, pack, read_token_files, tokenizer_file, unpack, write_token_files
 from marketstar.llm.token_trees import Counter, apply_edits, token_trees
@@ -158,3 +160,21 @@ def test_model_learns_what_follows_rare_words(spark):
     unseen = parent[~words.index.isin(seen["word"])].sum(axis=0) + model.new_word
     assert len(words) == model.types == 40001
     assert seen["p"].sum() + (spread * unseen).mean() == pytest.approx(1)
+
+
+def test_pairs_seen_once_take_eight_bytes_in_any_number_of_ranges(spark, monkeypatch):
+    # Made-up texts of random words; most pairs of words are seen once.
+    rng = np.random.default_rng(6)
+    texts = [(i, [f"w{k}" for k in rng.zipf(1.3, 300) % 5000]) for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts], "doc_id long, text string")
+    seen = Counts(pair for i, words in texts if i % 5 for pair in zip(["", *words], [*words, ""]))
+
+    def scores():
+        model = fit(docs.where("doc_id % 5 > 0").select("text"), sweeps=3, burn_in=1)
+        assert model.once.agg(F.sum(F.length("keys"))).first()[0] == 8 * sum(n == 1 for n in seen.values())
+        assert model.often.count() == sum(n > 1 for n in seen.values())
+        return {r.doc_id: r.scored.score for r in score_texts(docs, model).collect()}
+
+    in_one = scores()
+    monkeypatch.setattr(language_model, "RANGE_WORDS", 4000)
+    assert scores() == pytest.approx(in_one)
